@@ -17,7 +17,7 @@ from airside.functions.places import CENSUS_DIVISIONS, NO_DIVISION, census_divis
 from airside.ml.scaling import Scaler
 from airside.operators.encoding import CategoryCodes, indicators
 from airside.operators.outliers import fit_delay_rule
-from airside.operators.rolling import ROLLING_FEATURES, daily_history, with_features_as_of, with_rolling_features
+from airside.operators.rolling import ROLLING_FEATURES, TAXI_IN, daily_history, with_features_as_of, with_rolling_features
 from airside.operators.weather import attach_weather
 from airside.session import run_together
 from airside.sources.workspace import materialize
@@ -79,14 +79,13 @@ class ClassifierEncoder:
     def cancellation_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
         """Complete flights, labelled by ``cancelled``, with any further columns to ``keep``."""
         examples = rolled.where(F.col("cancelled").isin(0, 1)).dropna(subset=REQUIRED_COLUMNS)
-        return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, "cancelled", *keep)
+        return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *keep, "cancelled")
 
-    def cause_table(self, rolled: DataFrame) -> DataFrame:
-        """Complete flights, labelled by ``delay_type``, with their weather codes if they carry any."""
+    def cause_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
+        """Complete flights, labelled by ``delay_type``, with any further columns to ``keep``."""
         examples = rolled.dropna(subset=(*REQUIRED_COLUMNS, "crs_elapsed_time"))
-        weather = [name for name in WEATHER_FEATURES if name in rolled.columns]
         label = dominant_cause().alias("delay_type")
-        return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *weather, label)
+        return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *keep, label)
 
 
 @dataclass(frozen=True)
@@ -101,19 +100,20 @@ class DelayEncoder:
 
     def encode(self, rolled: DataFrame, cause: Column) -> DataFrame:
         """Add indicators for the origin's region and for ``cause``, and fill a missing taxi-in statistic."""
-        taxi_in = "airport_30d_avg_taxi_in"
         categories = {"_region": census_division(state_code(F.col("origin_city_name"))), "_cause": cause}
-        features = {
-            taxi_in: F.coalesce(taxi_in, F.lit(self.mean_taxi_in)),
-            **indicators(F.col("_region"), REGION_INDICATORS),
-            **indicators(F.col("_cause"), CAUSE_INDICATORS),
-        }
-        return rolled.withColumns(categories).withColumns(features).drop(*categories)
+        features = indicators("_region", REGION_INDICATORS) | indicators("_cause", CAUSE_INDICATORS)
+        return self._fill_taxi_in(rolled).withColumns(categories).withColumns(features).drop(*categories)
+
+    def examples(self, rolled: DataFrame) -> DataFrame:
+        """The rolled flights that have an arrival delay and lack no feature."""
+        return self._fill_taxi_in(rolled).dropna(subset=("arr_delay", "cancelled", *ROLLING_FEATURES))
 
     def delay_table(self, rolled: DataFrame) -> DataFrame:
-        """Flights with all features, their true cause among them, labelled by ``arr_delay``."""
-        examples = self.encode(rolled, dominant_cause()).dropna(subset=("arr_delay", "cancelled", *ROLLING_FEATURES))
-        return examples.select("flight_id", *DELAY_FEATURES, "arr_delay")
+        """The examples' features, their true cause among them, labelled by ``arr_delay``."""
+        return self.encode(self.examples(rolled), dominant_cause()).select("flight_id", *DELAY_FEATURES, "arr_delay")
+
+    def _fill_taxi_in(self, rolled: DataFrame) -> DataFrame:
+        return rolled if self.mean_taxi_in is None else rolled.fillna(self.mean_taxi_in, TAXI_IN.features)
 
 
 def _roll_and_fit[E](flights: DataFrame, encoder: type[E]) -> tuple[DataFrame, E]:
@@ -123,16 +123,20 @@ def _roll_and_fit[E](flights: DataFrame, encoder: type[E]) -> tuple[DataFrame, E
     return rolled, fitted
 
 
-def cancellation_examples(flights: DataFrame) -> DataFrame:
-    """The training table for cancellations, with codes and statistics taken from all the flights."""
+def cancellation_examples(flights: DataFrame, weather_sheet: DataFrame | None = None) -> DataFrame:
+    """The training table for cancellations, with the weather at both ends if a sheet is given."""
     rolled, encoder = _roll_and_fit(flights, ClassifierEncoder)
-    return encoder.cancellation_table(rolled)
+    if weather_sheet is None:
+        return encoder.cancellation_table(rolled)
+    return encoder.cancellation_table(attach_weather(rolled, weather_sheet), *WEATHER_FEATURES)
 
 
 def cause_examples(flights: DataFrame, weather_sheet: DataFrame | None = None) -> DataFrame:
     """The training table for delay causes, with the weather at both ends if a sheet is given."""
     rolled, encoder = _roll_and_fit(flights, ClassifierEncoder)
-    return encoder.cause_table(rolled if weather_sheet is None else attach_weather(rolled, weather_sheet))
+    if weather_sheet is None:
+        return encoder.cause_table(rolled)
+    return encoder.cause_table(attach_weather(rolled, weather_sheet), *WEATHER_FEATURES)
 
 
 def delay_examples(flights: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ class CategoryCodes:
         return self.known.attach(rows, spread_by).withColumn(name, code.cast("int")).drop("code")
 
 
-def indicators(value: Column, categories: Mapping[str, object]) -> dict[str, Column]:
+def indicators(column: str, categories: Mapping[str, object]) -> dict[str, Column]:
     """One 0/1 column per named category, for ``withColumns``, whether or not the category occurs."""
+    value = F.col(column)
     return {name: (value == category).cast("int") for name, category in categories.items()}
 
 

@@ -135,17 +135,21 @@ def _attach(flights: DataFrame, features: Mapping[Series, DataFrame]) -> DataFra
     return flights.select(*columns)
 
 
+def daily_history(flights: DataFrame, families: Sequence[Series] = ALL_SERIES) -> dict[Series, DataFrame]:
+    """The daily means of each family of series: all that the features need of the past."""
+    return {series: daily_means(flights, series) for series in families}
+
+
 def with_rolling_features(
-    flights: DataFrame, lag: Lag = DEFAULT_LAG, families: Sequence[Series] = ALL_SERIES
+    flights: DataFrame, lag: Lag = DEFAULT_LAG, history: Mapping[Series, DataFrame] | None = None
 ) -> DataFrame:
-    """Give every past flight its scheduled hours and the lagged statistics of the flights before it."""
-    features = {series: roll_observed_days(daily_means(flights, series), series, lag) for series in families}
-    return _attach(flights.withColumns(scheduled_hours()), features)
+    """Give every past flight its scheduled hours and the lagged statistics of the flights before it.
 
-
-def daily_history(flights: DataFrame) -> dict[Series, DataFrame]:
-    """The daily means of every series: all that :func:`with_features_as_of` needs of the past."""
-    return {series: daily_means(flights, series) for series in ALL_SERIES}
+    ``history`` is the flights' :func:`daily_history`, for callers that hold it or want only part of it.
+    """
+    history = history or daily_history(flights)
+    features = {series: roll_observed_days(daily, series, lag) for series, daily in history.items()}
+    return _attach(flights.withColumns(scheduled_hours()), features)
 
 
 def with_features_as_of(

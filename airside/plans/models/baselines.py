@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.operations import is_late
 from airside.operators import metrics
 from airside.operators.joins import with_every_label
-from airside.operators.rolling import AIRPORT_DELAYS, CARRIER_DELAYS, with_rolling_features
+from airside.operators.rolling import AIRPORT_DELAYS, CARRIER_DELAYS, daily_history, with_rolling_features
 from airside.sources.tables import read_table
 
 
@@ -31,7 +31,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three naive forecasts of arrival delay: departure delay and the lagged airport and carrier means."""
     names = ["dep_delay", "airport_30d_avg_arr_delay", "carrier_30d_avg_arr_delay"]
-    flights = with_rolling_features(read_table(spark, data_dir, "flights"), families=(AIRPORT_DELAYS, CARRIER_DELAYS))
-    forecasts = flights.unpivot("arr_delay", names, "forecast", "minutes")
+    flights = read_table(spark, data_dir, "flights")
+    rolled = with_rolling_features(flights, history=daily_history(flights, (AIRPORT_DELAYS, CARRIER_DELAYS)))
+    forecasts = rolled.unpivot("arr_delay", names, "forecast", "minutes")
     scores = metrics.regression_scores(forecasts, F.col("arr_delay"), F.col("minutes"), ["forecast"])
     return with_every_label(scores.drop("mean_prediction"), "forecast", names).fillna({"n": 0})

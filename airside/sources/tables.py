@@ -1,6 +1,12 @@
 """Read the airline tables under their declared schemas."""
 
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from airside.sources import schemas
@@ -41,10 +47,10 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(sheet, StructType([*days, *cities]), path)
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a declared table as a stream of the Parquet files that arrive in a folder."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read a declared table as a stream of the Parquet files that arrive in its folder."""
     reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, name))
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
@@ -59,3 +65,26 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet, replacing an earlier run's, and return the stored table."""
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def create_partitioned(spark: SparkSession, path: str, column: str) -> None:
+    """Make the folder of a partitioned table if it is missing, so that it can be read before it has rows."""
+    nothing = spark.range(0, numPartitions=1)
+    nothing.withColumn(column, nothing.id).write.parquet(path, mode="ignore", partitionBy=column)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of results as a table. They go over as Arrow data, so no Python worker is needed."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def save_settings(spark: SparkSession, settings: Mapping[str, Any], folder: str) -> None:
+    """Keep the plain values of a saved model as JSON, on any file system that Spark can write to."""
+    small_table(spark, [[json.dumps(settings)]], "json string").write.mode("overwrite").text(f"{folder}/settings")
+
+
+def read_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The values that :func:`save_settings` kept."""
+    return json.loads(spark.read.text(f"{folder}/settings").first()[0])
