@@ -40,7 +40,7 @@ def haul_class(air_time: Column) -> Column:
 
 def speed_mph(miles: Column, minutes: Column) -> Column:
     """Miles per hour over airborne or scheduled minutes; null for zero minutes."""
-    return F.try_divide(miles, minutes) * 60
+    return F.try_divide(miles * 60, minutes)
 
 
 def is_late(delay: Column) -> Column:

@@ -20,7 +20,7 @@ _PARTITION_MOMENTS = "pair long, n long, sxy double, " + ", ".join(
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row of moments per ordered pair of columns.
+    """Reduce a partition to one row of moments per pair of columns.
 
     Entry ``[a, b]`` of each matrix describes column ``a`` on the rows where ``b`` is present too. A few
     matrix products do the work of what would be thousands of SQL aggregates.
@@ -43,7 +43,7 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     moments = {"pair": np.arange(n.size).reshape(n.shape), "n": n.astype(np.int64), "sxy": products - offset * linear.T}
     for name, matrix in zip(_SIDE_MOMENTS, (shift + offset, squares - offset * linear, lowest, highest)):
         moments |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
-    yield pa.record_batch({name: matrix[n > 0] for name, matrix in moments.items()})
+    yield pa.record_batch({name: matrix[np.triu(n > 0)] for name, matrix in moments.items()})
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,8 +68,9 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     merged = parts.groupBy("pair").agg(total(n).alias("n"), pearson(products, squares("a"), squares("b")).alias("r"))
 
     names, width = F.lit(list(columns)), len(columns)
-    a, b = (F.col("pair") / width).cast("int"), (F.col("pair") % width).cast("int")
-    every_pair = rows.sparkSession.range(width * width, numPartitions=1).toDF("pair")
+    a, b = (F.col("id") / width).cast("int"), (F.col("id") % width).cast("int")
+    entries = rows.sparkSession.range(width * width, numPartitions=1)
+    every_pair = entries.withColumn("pair", F.least(a, b) * width + F.greatest(a, b))
     return every_pair.join(merged, "pair", "left").select(
         names[a].alias("column_a"),
         names[b].alias("column_b"),

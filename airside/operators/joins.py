@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # A key is hot when it holds this share of the rows, so there are at most 200 hot keys.
 HOT_SHARE = 0.005
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def _variable_bytes(column: StructField) -> Column:
@@ -59,7 +61,7 @@ class Lookup:
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join by shuffle, spreading every hot key, the null key included, over all partitions."""
-    ways = shuffle_partitions(facts.sparkSession)
+    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(ways))).otherwise(0))

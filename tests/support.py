@@ -7,18 +7,20 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airside.sources import schemas
+from airside.sources.tables import small_table
 
 TABLE_NAMES = (*schemas.TABLES, "weather")
 ID_COLUMNS = ("flight_id", "line_id", "row_no")
 
 
-def arrow_table(name: str, rows: Sequence[Mapping], first_id: int = 1) -> pa.Table:
+def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows under a table's schema, numbered consecutively where they have no id."""
     if name == "weather":
         cities = dict.fromkeys(key for row in rows for key in row if key not in schemas.WEATHER_DAYS.names)
@@ -26,7 +28,7 @@ def arrow_table(name: str, rows: Sequence[Mapping], first_id: int = 1) -> pa.Tab
     else:
         schema = to_arrow_schema(schemas.TABLES[name])
     assert all(set(row) <= set(schema.names) for row in rows)
-    return pa.Table.from_pylist([dict.fromkeys(ID_COLUMNS, i) | row for i, row in enumerate(rows, first_id)], schema)
+    return pa.Table.from_pylist([dict.fromkeys(ID_COLUMNS, i) | row for i, row in enumerate(rows, 1)], schema)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
@@ -35,6 +37,24 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path, name: str, rows: Sequence[Mapping]) -> str:
+    """Add a file to the folder of a streamed table."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
+def points(spark: SparkSession, vectors: Sequence[Sequence[float]], labels: Sequence[int] | None = None) -> DataFrame:
+    """Vectors as points with ids from 0."""
+    rows = zip(range(len(vectors)), np.asarray(vectors, dtype=float).tolist(), labels or [0] * len(vectors))
+    return small_table(spark, rows, "id long, vector array<double>, label int")
+
+
+def by_flight(table: pa.Table) -> pd.DataFrame:
+    return table.to_pandas().set_index("flight_id").sort_index()
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
