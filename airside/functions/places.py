@@ -1,8 +1,12 @@
 """States and regions from ``City, ST`` names."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airside.functions.constants import constant
+
 # The nine divisions of the US Census Bureau and their states.
 CENSUS_DIVISIONS = {
     "pacific": ("WA", "OR", "CA", "AK", "HI"),
@@ -25,13 +29,18 @@ def state_code(city_name: Column) -> Column:
 
 def census_division(state: Column) -> Column:
     """The division of a state; ``NO_DIVISION`` for territories, misspellings and nulls."""
-    divisions = [F.when(state.isin(*states), name) for name, states in CENSUS_DIVISIONS.items()]
-    return F.coalesce(*divisions, F.lit(NO_DIVISION))
+    divisions = {code: name for name, states in CENSUS_DIVISIONS.items() for code in states}
+    return F.coalesce(constant(divisions, "map<string, string>")[state], F.lit(NO_DIVISION))
+
+
+def fold_case(text: Column) -> Column:
+    """Lower-case the letters that become ``a`` to ``z``, without loading the Unicode tables that ``lower`` needs."""
+    return F.translate(text, ascii_uppercase + "\N{KELVIN SIGN}İ", ascii_lowercase + "ki")
 
 
 def city_slug(city_name: Column) -> Column:
     """A city name as the weather sheet spells its columns: ``St. Paul, MN`` is ``st_paul_mn``."""
-    return F.regexp_replace(F.lower(city_name), "[^a-z0-9]+", "_")
+    return F.regexp_replace(fold_case(city_name), "[^a-z0-9]+", "_")
 
 
 def is_domestic() -> Column:

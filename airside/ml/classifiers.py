@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airside.ml.kernel_map import KernelMap
 from airside.ml.training import SOLO_PARTITIONS, lay_out, with_mllib_features
-from airside.operators.neighbours import NeighbourIndex, vote
+from airside.operators.neighbours import CellSizes, NeighbourIndex, vote
 from airside.session import run_together
 from airside.sources.workspace import materialize
 
@@ -28,6 +28,8 @@ from airside.sources.workspace import materialize
 DEEPEST_TREE = 30
 
 _NEGLIGIBLE_VARIANCE_SHARE = 1e-12
+# A vote visits a fixed number of cells, so small ones make it cheap.
+_VOTE_CELLS = CellSizes(target=2048, fanout=1024)
 
 
 @dataclass(frozen=True)
@@ -131,6 +133,10 @@ class VoteModel:
 
     index: NeighbourIndex
 
+    @classmethod
+    def of(cls, voters: DataFrame, k: int) -> "VoteModel":
+        return cls(NeighbourIndex.build(voters, k, _VOTE_CELLS))
+
     def votes(self, points: DataFrame) -> DataFrame:
         """Just the ``id`` and ``prediction`` of each point; no rows if there were no training points."""
         return vote(self.index.approximate(points, self.index.max_k)).drop("votes")
@@ -166,7 +172,7 @@ class NearestNeighbours(Classifier):
     k: int = 5
 
     def _fit(self, training: LabelledSet, seed: int) -> VoteModel:
-        return VoteModel(NeighbourIndex.build(training.points, self.k))
+        return VoteModel.of(training.points, self.k)
 
 
 @dataclass(frozen=True)
@@ -208,7 +214,8 @@ class Logistic(Classifier):
 
     penalty: str = "l2"
     c: float = 1.0
-    tolerance: float = 1e-10
+    tolerance: float = 1e-7
+    passes: int = 500
 
     def _fit(self, training: LabelledSet, seed: int) -> ProbabilityModel:
         regression = LogisticRegression(
@@ -216,7 +223,7 @@ class Logistic(Classifier):
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
             standardization=False,
             tol=self.tolerance,
-            maxIter=500,
+            maxIter=self.passes,
         )
         if self.penalty == "l1":
             return _fit_mllib(regression, training)

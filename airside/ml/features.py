@@ -17,7 +17,7 @@ from airside.functions.places import CENSUS_DIVISIONS, NO_DIVISION, census_divis
 from airside.ml.scaling import Scaler
 from airside.operators.encoding import CategoryCodes, indicators
 from airside.operators.outliers import fit_delay_rule
-from airside.operators.rolling import ROLLING_FEATURES, TAXI_IN, daily_history, with_features_as_of, with_rolling_features
+from airside.operators.rolling import ROLLING_FEATURES, TAXI_IN, stored_history, with_features_as_of, with_rolling_features
 from airside.operators.weather import attach_weather
 from airside.session import run_together
 from airside.sources.workspace import materialize
@@ -74,7 +74,8 @@ class ClassifierEncoder:
     def encode(self, rolled: DataFrame) -> DataFrame:
         """Add the date parts and carrier code; fill missing statistics with 0 and duration with its mean."""
         coded = self.carriers.encode(rolled, "carrier", spread_by="flight_id").withColumns(date_parts())
-        return coded.fillna({"crs_elapsed_time": self.mean_elapsed_time, **dict.fromkeys(ROLLING_FEATURES, 0.0)})
+        fills = {"crs_elapsed_time": self.mean_elapsed_time, **dict.fromkeys(ROLLING_FEATURES, 0.0)}
+        return coded.withColumns({name: F.expr(f"coalesce({name}, {fill!r}D)") for name, fill in fills.items()})
 
     def cancellation_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
         """Complete flights, labelled by ``cancelled``, with any further columns to ``keep``."""
@@ -166,12 +167,13 @@ class FeatureSpace:
 
     @classmethod
     def of(cls, flights: DataFrame, schedule: DataFrame) -> "FeatureSpace":
-        rolled, scheduled, encoder = run_together(
-            flights.sparkSession,
+        spark = flights.sparkSession
+        daily, encoder = run_together(spark, [partial(stored_history, flights), partial(ClassifierEncoder.fit, flights)])
+        rolled, scheduled = run_together(
+            spark,
             [
-                partial(with_rolling_features, flights),
-                partial(with_features_as_of, schedule.dropna(subset=REQUIRED_COLUMNS), daily_history(flights)),
-                partial(ClassifierEncoder.fit, flights),
+                partial(with_rolling_features, flights, history=daily),
+                partial(with_features_as_of, schedule.dropna(subset=REQUIRED_COLUMNS), daily),
             ],
         )
         cause = F.when(F.isnotnull("crs_elapsed_time"), dominant_cause())

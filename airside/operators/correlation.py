@@ -1,6 +1,7 @@
 """Correlations between all columns of a list, dropping nulls pair by pair."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,33 @@ _PARTITION_MOMENTS = "pair long, n long, sxy double, " + ", ".join(
 )
 
 
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Reduce a partition to one row of moments per pair of columns.
 
     Entry ``[a, b]`` of each matrix describes column ``a`` on the rows where ``b`` is present too. A few
     matrix products do the work of what would be thousands of SQL aggregates.
     """
-    shift, sums, lowest, highest = np.nan, 0.0, np.inf, -np.inf
+    n, linear, squares, products = np.zeros((4, width, width))
+    shift, (low, high) = np.full((width, 1), np.nan), np.full((2, width, width), np.nan)
     for batch in batches:
         values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         present = ~np.isnan(values)
         # Sums are taken about one of the column's own values, so that large values do not cancel.
         shift = np.where(np.isnan(shift), np.fmin.reduce(values, axis=1, keepdims=True, initial=np.nan), shift)
         shifted, ones = np.where(present, values - shift, 0.0), present.astype(float)
-        sums = sums + np.array([ones @ ones.T, shifted @ ones.T, shifted**2 @ ones.T, shifted @ shifted.T])
-        beside = [values[:, rows] for rows in present]
-        lowest = np.fmin(lowest, np.transpose([np.fmin.reduce(v, axis=1, initial=np.inf) for v in beside]))
-        highest = np.fmax(highest, np.transpose([np.fmax.reduce(v, axis=1, initial=-np.inf) for v in beside]))
-    if np.isscalar(sums):
-        return
-    n, linear, squares, products = sums
+        n += ones @ ones.T
+        linear += shifted @ ones.T
+        squares += shifted**2 @ ones.T
+        products += shifted @ shifted.T
+        # Extremes only tell constant columns from varying ones, so they are tracked until they differ.
+        for a, b in np.argwhere(~(low < high)):
+            beside = values[a, present[b]]
+            low[a, b] = np.fmin.reduce(beside, initial=low[a, b])
+            high[a, b] = np.fmax.reduce(beside, initial=high[a, b])
+
     offset = linear / np.maximum(n, 1)
     moments = {"pair": np.arange(n.size).reshape(n.shape), "n": n.astype(np.int64), "sxy": products - offset * linear.T}
-    for name, matrix in zip(_SIDE_MOMENTS, (shift + offset, squares - offset * linear, lowest, highest)):
+    for name, matrix in zip(_SIDE_MOMENTS, (shift + offset, squares - offset * linear, low, high)):
         moments |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
     yield pa.record_batch({name: matrix[np.triu(n > 0)] for name, matrix in moments.items()})
 
@@ -53,7 +58,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     n, pair = F.col("n"), Window.partitionBy("pair")
     numbers = rows.select(*[F.col(name).cast("double") for name in columns])
-    parts = numbers.mapInArrow(_partition_moments, _PARTITION_MOMENTS).withColumns(
+    parts = numbers.mapInArrow(partial(_partition_moments, width=len(columns)), _PARTITION_MOMENTS).withColumns(
         {
             f"gap_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
             for side in "ab"

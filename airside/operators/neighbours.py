@@ -64,22 +64,30 @@ def _keep_first(rows: DataFrame, k: int, group: Sequence[Column | str], order: S
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _visit(
-    visitors: DataFrame, residents: DataFrame, task: CellTask, schema: StructType | str, sizes: CellSizes
-) -> DataFrame:
-    """Run a task on each visited cell. The visitors of a busy cell are split into batches."""
-    demand = visitors.groupBy("cell").agg(F.ceil(F.count("*") / sizes.visitors).alias("batches"))
+def _in_batches(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Split the visitors of each busy cell into batches, and give every ``batch`` the cell's residents."""
+    demand = visitors.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("batches"))
+    if demand.where(F.col("batches") > 1).isEmpty():
+        return visitors.withColumn("batch", F.lit(0)), residents.withColumn("batch", F.lit(0))
     batches = Lookup.of(demand, ["cell"])
     own_batch = random_below(F.col("batches"), "batch", 0, "id")
     every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
-    left = batches.attach(visitors, spread_by="id").withColumn("batch", own_batch).drop("batches")
-    # Renaming the columns to themselves lets Spark tell the sides apart when a table is searched for itself.
-    right = batches.attach(residents, spread_by="cell").withColumn("batch", every_batch).drop("batches")
-    right = right.toDF(*right.columns)
+    return (
+        batches.attach(visitors, spread_by="id").withColumn("batch", own_batch).drop("batches"),
+        batches.attach(residents, spread_by="cell").withColumn("batch", every_batch).drop("batches"),
+    )
+
+
+def _visit(
+    visitors: DataFrame, residents: DataFrame, task: CellTask, schema: StructType | str, sizes: CellSizes
+) -> DataFrame:
+    """Run a task on the visitors and residents of each visited cell."""
 
     def run(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        return task(visiting.drop_columns("batch"), resident)
+        return task(visiting.drop_columns("batch"), resident) if visiting.num_rows else pa.table({})
 
+    # Renaming the columns to themselves lets Spark tell the sides apart when a table is searched for itself.
+    left, right = (side.toDF(*side.columns) for side in _in_batches(visitors, residents, sizes.visitors))
     return left.groupBy("cell", "batch").cogroup(right.groupBy("cell", "batch")).applyInArrow(run, schema)
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from airside.functions.aggregates import percent
 from airside.operators.frequencies import Frequencies
 from airside.operators.joins import with_every_label
-from airside.operators.reshape import one_row_each
+from airside.operators.reshape import one_row_each, union_all
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, also as a percentage of all rows and of the non-null ones."""
     n_rows, n_present = F.col("n_rows"), F.col("n_present")
     return (
-        rows.agg(F.count("*").alias("n_rows"), *[F.count(name).alias(name) for name in rows.columns])
-        .unpivot("n_rows", rows.columns, "column_name", "n_present")
+        rows.selectExpr("count(*) AS n_rows", *[f"count(`{name}`) AS `{name}`" for name in rows.columns])
+        .unpivot("n_rows", None, "column_name", "n_present")
         .select(
             "column_name",
             n_rows,
@@ -64,11 +64,9 @@ def group_stats(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 
 def symmetric_difference(**tables: DataFrame) -> DataFrame:
     """The different rows that only one of the named tables has, with that table's name as ``only_in``."""
-    first, *others = [rows.withColumn("source", F.lit(place)) for place, rows in enumerate(tables.values())]
-    columns = first.columns[:-1]
-    for other in others:
-        first = first.unionByName(other)
-    sources = first.groupBy(*columns).agg(F.min("source").alias("first"), F.max("source").alias("last"))
+    tagged = union_all(rows.withColumn("source", F.lit(place)) for place, rows in enumerate(tables.values()))
+    columns = tagged.drop("source").columns
+    sources = tagged.groupBy(*columns).agg(F.min("source").alias("first"), F.max("source").alias("last"))
     return sources.where(F.col("first") == F.col("last")).select(
         *columns, F.lit(list(tables))[F.col("first")].alias("only_in")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airside.functions.clock import scheduled_hours
 from airside.operators.joins import Lookup
 from airside.session import run_together
+from airside.sources.workspace import materialize
 
 WINDOW_DAYS = 30
 OFFSET_DAYS = 7
@@ -91,16 +92,21 @@ def daily_means(flights: DataFrame, series: Series) -> DataFrame:
     return keyed.groupBy(*series.day_keys).agg(*[F.avg(name).alias(f"day_{name}") for name in series.measures])
 
 
+def _by_key(daily: DataFrame, series: Series) -> DataFrame:
+    """Sliding windows cost much time per byte, so they get every core rather than a task per so many bytes."""
+    return daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, *series.keys)
+
+
 def roll_observed_days(daily: DataFrame, series: Series, lag: Lag = DEFAULT_LAG) -> DataFrame:
     """Add the features to daily means, counting the window and its offset in the key's observed dates."""
     frame = Window.partitionBy(*series.keys).orderBy("fl_date").rowsBetween(*lag.bounds)
-    return daily.withColumns(series.over(frame))
+    return _by_key(daily, series).withColumns(series.over(frame))
 
 
 def roll_calendar_days(daily: DataFrame, series: Series, lag: Lag = DEFAULT_LAG) -> DataFrame:
     """Add the features to daily means over calendar days, and ``n_days``: how many of these were observed."""
     frame = Window.partitionBy(*series.keys).orderBy(F.unix_date("fl_date")).rangeBetween(*lag.bounds)
-    return daily.withColumns({"n_days": F.count("*").over(frame).cast("int"), **series.over(frame)})
+    return _by_key(daily, series).withColumns({"n_days": F.count("*").over(frame).cast("int"), **series.over(frame)})
 
 
 def roll_as_of(daily: DataFrame, wanted: DataFrame, series: Series, lag: Lag = DEFAULT_LAG) -> DataFrame:
@@ -111,7 +117,7 @@ def roll_as_of(daily: DataFrame, wanted: DataFrame, series: Series, lag: Lag = D
     """
     by_key = Window.partitionBy(*series.keys)
     trailing = series.over(by_key.orderBy("fl_date").rowsBetween(1 - lag.window, 0))
-    known = daily.withColumns(trailing).select(
+    known = _by_key(daily, series).withColumns(trailing).select(
         *series.keys, F.date_add("fl_date", lag.offset).alias("fl_date"), F.struct(*series.features).alias("known")
     )
     asked = wanted.select(*series.day_keys).dropna().distinct()
@@ -140,6 +146,12 @@ def daily_history(flights: DataFrame, families: Sequence[Series] = ALL_SERIES) -
     return {series: daily_means(flights, series) for series in families}
 
 
+def stored_history(flights: DataFrame) -> dict[Series, DataFrame]:
+    """The :func:`daily_history`, computed once for repeated use."""
+    steps = [partial(materialize, daily) for daily in daily_history(flights).values()]
+    return dict(zip(ALL_SERIES, run_together(flights.sparkSession, steps)))
+
+
 def with_rolling_features(
     flights: DataFrame, lag: Lag = DEFAULT_LAG, history: Mapping[Series, DataFrame] | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.aggregates import total
+from airside.functions.constants import constant
 from airside.functions.distributions import normal_quantile
 from airside.operators.frequencies import Frequencies, quantile
 from airside.operators.outliers import Fences
@@ -31,7 +32,7 @@ def histogram(values: Frequencies, bins: int) -> DataFrame:
     start, end = Fraction(low or 0), Fraction(high or 0)
     if start == end:
         start, end = start - Fraction(1, 2), end + Fraction(1, 2)
-    edges = F.lit([_first_double_from(start + (end - start) * i / bins) for i in range(bins + 1)])
+    edges = constant([_first_double_from(start + (end - start) * i / bins) for i in range(bins + 1)], "array<double>")
 
     bin_no = F.col("bin_no")
     edges_passed = F.size(F.filter(F.slice(edges, 2, bins - 1), lambda edge: edge <= F.col("value")))

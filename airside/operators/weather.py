@@ -1,15 +1,20 @@
 """Look up the day's weather for a city in the wide weather sheet."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.constants import constant
 from airside.functions.operations import weather_code
-from airside.functions.places import city_slug, state_code
+from airside.functions.places import city_slug, fold_case, state_code
 from airside.operators.joins import Lookup
+from airside.session import run_together
 from airside.sources.schemas import WEATHER_DAYS
 
+BOTH_ENDS = {"org": "origin_city_name", "dest": "dest_city_name"}
+
 
 def city_columns(sheet: DataFrame) -> list[str]:
     """The sheet's city columns, from left to right."""
@@ -24,7 +29,7 @@ def _daily_cells(sheet: DataFrame) -> DataFrame:
 
 def sheet_to_long(sheet: DataFrame) -> DataFrame:
     """One coded observation per date and city column. Null cells keep their row."""
-    names = F.lit(city_columns(sheet)).cast("array<string>")
+    names = constant(city_columns(sheet), "array<string>")
     return (
         _daily_cells(sheet)
         .select("obs_date", F.posexplode("cells").alias("city_ord", "conditions"))
@@ -34,29 +39,36 @@ def sheet_to_long(sheet: DataFrame) -> DataFrame:
 
 
 def _place_in_sheet(city_name: Column, cities: Sequence[str]) -> Column:
-    """The place of a city's own column or else of its state's leftmost one, from 0; -1 without either."""
-    states = [name.rpartition("_")[2] if "_" in name else None for name in cities]
-    own = F.array_position(F.lit(list(cities)).cast("array<string>"), city_slug(city_name))
-    same_state = F.array_position(F.lit(states).cast("array<string>"), F.lower(state_code(city_name)))
-    return (F.coalesce(F.nullif(own, F.lit(0)), same_state) - 1).cast("int")
+    """The place of a city's own column or else of its state's leftmost one, from 0; null without either."""
+    own, leftmost = {}, {}
+    for place, name in enumerate(cities):
+        own[name] = place
+        if "_" in name:
+            leftmost.setdefault(name.rpartition("_")[2], place)
+    return F.coalesce(
+        constant(own, "map<string, int>")[city_slug(city_name)],
+        constant(leftmost, "map<string, int>")[fold_case(state_code(city_name))],
+    )
 
 
-def attach_weather(flights: DataFrame, sheet: DataFrame, ends: Mapping[str, str] | None = None) -> DataFrame:
+def attach_weather(flights: DataFrame, sheet: DataFrame, ends: Mapping[str, str] = BOTH_ENDS) -> DataFrame:
     """Add ``city_column_<end>`` and ``weather_code_<end>`` for the flight's date, keeping every flight.
 
-    ``ends`` maps each suffix to a column of city names; by default origin (``org``) and destination
-    (``dest``). A city without a column takes the weather of its state's leftmost city. One join by date
+    ``ends`` maps each suffix to a column of city names. A city without a column takes the weather of its
+    state's leftmost city. Names are matched once each rather than once per flight, and one join by date
     serves all ends, since a day's codes travel as one array.
     """
-    ends = ends or {"org": "origin_city_name", "dest": "dest_city_name"}
     cities = city_columns(sheet)
-    names = F.lit(cities).cast("array<string>")
-    days = _daily_cells(sheet).select(
-        F.col("obs_date").alias("fl_date"), F.transform("cells", weather_code).alias("_codes")
+    names = flights.select(F.explode(F.array(*ends.values())).alias("_city")).distinct()
+    places = names.withColumn("_place", _place_in_sheet(F.col("_city"), cities))
+    codes = _daily_cells(sheet).select("obs_date", F.transform("cells", weather_code)).toDF("fl_date", "_codes")
+    by_city, by_date = run_together(
+        flights.sparkSession, [partial(Lookup.of, places, ["_city"]), partial(Lookup.of, codes, ["fl_date"])]
     )
-    rows = Lookup.of(days, ["fl_date"]).attach(flights, spread_by="flight_id")
+
+    column, code = F.get(constant(cities, "array<string>"), "_place"), F.get("_codes", "_place")
+    rows = by_date.attach(flights, spread_by="flight_id")
     for end, city_name in ends.items():
-        rows = rows.withColumn("_place", _place_in_sheet(F.col(city_name), cities)).withColumns(
-            {f"city_column_{end}": F.get(names, "_place"), f"weather_code_{end}": F.get("_codes", "_place")}
-        )
-    return rows.drop("_codes", "_place")
+        placed = by_city.attach(rows.withColumn("_city", F.col(city_name)), spread_by="flight_id")
+        rows = placed.withColumns({f"city_column_{end}": column, f"weather_code_{end}": code}).drop("_city", "_place")
+    return rows.drop("_codes")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
 
@@ -32,6 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_every_core(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows before a costly step if they come in fewer parts than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Call independent steps from several threads, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

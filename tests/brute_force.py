@@ -104,7 +104,7 @@ def lasso(features: np.ndarray, labels: np.ndarray, alpha: float) -> np.ndarray:
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, at: np.ndarray, binary: bool) -> np.ndarray:
-    """Probabilities of the labels that occur, under the l2 penalty with C = 1, by Newton's method.
+    """Probabilities of the labels that occur, under the l2 penalty with C = 1, by damped Newton steps.
 
     A binary model has weights for the higher label only, a multinomial model for every label.
     """
@@ -122,12 +122,15 @@ def logistic(features: np.ndarray, labels: np.ndarray, at: np.ndarray, binary: b
         gradient = ((p - targets).T @ design + weights * penalized)[free]
         curvature = np.block([[design.T * (p[:, a] * ((a == b) - p[:, b])) @ design for b in free] for a in free])
         curvature += np.diag(np.tile(penalized, len(free)) + 1e-9)
-        weights[free] -= np.linalg.solve(curvature, gradient.ravel()).reshape(gradient.shape)
+        step = np.linalg.solve(curvature, gradient.ravel()).reshape(gradient.shape)
+        weights[free] -= step / max(abs(step).max(), 1)
+    assert abs(gradient).max() < 1e-6
     return chances(with_intercept(at))
 
 
 def auc(truth: np.ndarray, score: np.ndarray) -> float:
-    return float(np.mean(np.sign(score[truth == 1][:, None] - score[truth == 0]) + 1) / 2)
+    negatives = score[truth == 0]
+    return np.mean([np.mean(np.sign(positive - negatives) + 1) / 2 for positive in score[truth == 1]])
 
 
 def r_squared(truth: np.ndarray, forecast: np.ndarray) -> float:

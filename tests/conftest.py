@@ -28,6 +28,12 @@ def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    """About 200,000 flights."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture
 def data_folder(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Builds a data folder from lists of rows by table name. Other columns are null, other tables empty."""

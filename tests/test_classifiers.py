@@ -96,8 +96,9 @@ def test_tree_cause_reports_the_share_of_its_leaves(spark, small_data):
     assert right > train.delay_type.value_counts(normalize=True).max()
 
 
-def test_forest_cancellation_ranks_held_out_flights(spark, small_data):
-    result = cancellation.forest_cancellation(spark, small_data).toPandas()
+def test_forest_cancellation_ranks_held_out_flights(spark, medium_data):
+    """Ten deep trees on unbalanced rows need thousands of cancellations to rank above chance."""
+    result = cancellation.forest_cancellation(spark, medium_data).toPandas()
 
     test, train = (brute_force.auc(rows.cancelled.to_numpy(), rows.probability.to_numpy()) for _, rows in result.groupby("data_split"))
     assert 0.55 < test < train
