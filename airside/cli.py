@@ -19,15 +19,19 @@ from airside.session import build_session
 type Job = Callable[..., DataFrame]
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_data and signature.return_annotation is DataFrame and member.__module__.startswith(plans.__name__)
+
+
 def find_jobs() -> dict[str, Job]:
-    """The functions in :mod:`airside.plans` that turn a session and a data folder into a table."""
+    """The public functions in :mod:`airside.plans` that turn a session and a data folder into a table."""
     jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return dict(sorted(jobs.items()))
 
 
@@ -52,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")

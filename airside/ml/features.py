@@ -17,7 +17,13 @@ from airside.functions.places import CENSUS_DIVISIONS, NO_DIVISION, census_divis
 from airside.ml.scaling import Scaler
 from airside.operators.encoding import CategoryCodes, indicators
 from airside.operators.outliers import fit_delay_rule
-from airside.operators.rolling import ROLLING_FEATURES, TAXI_IN, stored_history, with_features_as_of, with_rolling_features
+from airside.operators.rolling import (
+    ROLLING_FEATURES,
+    TAXI_IN,
+    stored_history,
+    with_features_as_of,
+    with_rolling_features,
+)
 from airside.operators.weather import attach_weather
 from airside.session import run_together
 from airside.sources.workspace import materialize
@@ -168,7 +174,7 @@ class FeatureSpace:
     @classmethod
     def of(cls, flights: DataFrame, schedule: DataFrame) -> "FeatureSpace":
         spark = flights.sparkSession
-        daily, encoder = run_together(spark, [partial(stored_history, flights), partial(ClassifierEncoder.fit, flights)])
+        daily, encoder = run_together(spark, [partial(fit, flights) for fit in (stored_history, ClassifierEncoder.fit)])
         rolled, scheduled = run_together(
             spark,
             [

@@ -15,6 +15,8 @@ from airside.functions.aggregates import total, varies
 from airside.operators.joins import Lookup
 from airside.operators.ordering import SLICE, SLICE_START, slice_by_range
 
+QUARTILES = ("q1", "median", "q3")
+
 
 def quantile(p: Column | float) -> Column:
     """Aggregate over :meth:`Frequencies.ranked`: the exact quantile, interpolated at ``p * (n - 1)``."""
@@ -92,10 +94,13 @@ class Frequencies:
             *[F.try_divide(central_sum(power), n).alias(f"m{power}") for power in (2, 3, 4)],
         )
 
-    def quartiles(self) -> Lookup:
-        """Each group's ``q1``, ``median`` and ``q3``, ready to be attached to rows with the same keys."""
-        return Lookup.of(self.summary().select(*self.keys, "q1", "median", "q3"), self.keys)
+    def lookup(self, *figures: str) -> Lookup:
+        """Some columns of :meth:`summary`, ready to be attached to other rows with the same keys."""
+        return Lookup.of(self.summary().select(*self.keys, *figures), self.keys)
 
-    def with_quartiles(self) -> "Frequencies":
-        """Give every value its group's ``q1``, ``median`` and ``q3``."""
-        return replace(self, rows=self.quartiles().attach(self.rows, spread_by="value"))
+    def with_summary(self, *figures: str) -> "Frequencies":
+        """Give every value some columns of its group's :meth:`summary`."""
+        if self.keys:
+            return replace(self, rows=self.lookup(*figures).attach(self.rows, spread_by="value"))
+        overall = self.summary().select(*figures).first().asDict()
+        return replace(self, rows=self.rows.withColumns({name: F.lit(x).cast("double") for name, x in overall.items()}))

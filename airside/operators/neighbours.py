@@ -138,10 +138,11 @@ class NeighbourIndex:
         Ties go to the smaller id, so of identical vectors only the ``max_k`` smallest ids can ever be
         returned. Keeping just those changes no result and stops copies from piling up in one cell.
         """
-        distinct = _keep_first(candidates.select("id", "vector", "label"), max_k, [F.xxhash64("vector"), "vector"], ["id"])
-        members, levels, previous = _at_root(materialize(distinct.drop("rank"))), [], None
+        distinct = _keep_first(candidates, max_k, [F.xxhash64("vector"), "vector"], ["id"])
+        members, levels, previous = _at_root(materialize(distinct.select("id", "vector", "label"))), [], None
         while True:
-            crowded = members.groupBy("cell").count().where(F.col("count") > (sizes.largest if levels else sizes.target))
+            limit = sizes.largest if levels else sizes.target
+            crowded = members.groupBy("cell").count().where(F.col("count") > limit)
             crowding = crowded.agg(F.count("*"), F.sum("count")).first()
             if not crowding[0] or crowding == previous:
                 return cls(members.drop("gap"), levels, max_k, sizes)
@@ -192,15 +193,16 @@ class NeighbourIndex:
         return _keep_first(matches, k, ["id"], [F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "neighbour_id"])
 
     def save(self, folder: str) -> None:
-        for name, rows in {"members": self.members, **{f"level_{i}": rows for i, rows in enumerate(self.levels)}}.items():
-            save_table(rows, f"{folder}/{name}")
+        save_table(self.members, f"{folder}/members")
+        for depth, level in enumerate(self.levels):
+            save_table(level, f"{folder}/level_{depth}")
         settings = {"depth": len(self.levels), "max_k": self.max_k, "sizes": vars(self.sizes)}
         save_settings(self.members.sparkSession, settings, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
         settings = read_settings(spark, folder)
-        levels = [spark.read.parquet(f"{folder}/level_{i}") for i in range(settings["depth"])]
+        levels = [spark.read.parquet(f"{folder}/level_{depth}") for depth in range(settings["depth"])]
         return cls(spark.read.parquet(f"{folder}/members"), levels, settings["max_k"], CellSizes(**settings["sizes"]))
 
 

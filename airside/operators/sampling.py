@@ -52,7 +52,8 @@ def with_split(rows: DataFrame, seed: int, test_share: float = TEST_SHARE, key:
     """Add ``data_split``: each row is ``TEST`` with the chance ``test_share`` and otherwise ``TRAIN``."""
     if not 0 <= test_share <= 1:
         raise ValueError("The test share must lie between 0 and 1")
-    return rows.withColumn("data_split", F.when(random_fraction("split", seed, key) < test_share, TEST).otherwise(TRAIN))
+    held_out = random_fraction("split", seed, key) < test_share
+    return rows.withColumn("data_split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
 def is_training() -> Column:
@@ -100,7 +101,7 @@ def replicate_means(
     """
     population = rows.select(key, value).where(F.isnotnull(value))
     n = population.count()
-    numbered = rows.sparkSession.range(1, replicates + 1 if n else 1).select(F.col("id").cast("int").alias("replicate_no"))
+    numbered = rows.sparkSession.range(1, replicates + 1 if n else 1).selectExpr("int(id) AS replicate_no")
     places = _different_places(n, min(size, n), seed, F.col("replicate_no"))
     draws = materialize(numbered.withColumn("place", F.explode(places)))
     seats = shuffle_rows(draws.select("place").distinct(), ["place"], seed, purpose="seats")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airside.functions.aggregates import total
 from airside.functions.constants import constant
 from airside.functions.distributions import normal_quantile
-from airside.operators.frequencies import Frequencies, quantile
+from airside.operators.frequencies import QUARTILES, Frequencies, quantile
 from airside.operators.outliers import Fences
 
 SMALLEST_DENSITY = 1e-12
@@ -51,9 +51,9 @@ def box_summary(values: Frequencies) -> DataFrame:
     value, weight = F.col("value"), F.col("weight")
     fences = Fences.around(F.col("q1"), F.col("q3"))
     inside = F.when(fences.keeps(value), value)
-    return values.with_quartiles().rows.groupBy(*values.keys).agg(
+    return values.with_summary(*QUARTILES).rows.groupBy(*values.keys).agg(
         F.sum(weight).alias("n"),
-        *[F.max(name).alias(name) for name in ("q1", "median", "q3")],
+        *[F.max(name).alias(name) for name in QUARTILES],
         F.min(inside).alias("whisker_low"),
         F.max(inside).alias("whisker_high"),
         total(F.when(value < fences.lower, weight)).alias("n_low_outliers"),
@@ -62,25 +62,27 @@ def box_summary(values: Frequencies) -> DataFrame:
 
 
 def density_curve(values: Frequencies, points: int) -> DataFrame:
-    """The Gaussian kernel density of an ungrouped measure on an even grid, with Scott's bandwidth.
+    """Per group, the Gaussian kernel density on an even grid over its values, with Scott's bandwidth.
 
-    Fewer than two different values give no rows.
+    A group with fewer than two different values has no rows.
     """
-    summary = values.summary().select("n", "sd", "min", "max").first()
-    if not summary.sd:
-        return values.rows.sparkSession.createDataFrame([], "grid_no int, x double, density double, bandwidth double")
-    bandwidth = summary.sd * summary.n ** (-1 / 5)
-    start = summary.min - DENSITY_MARGIN_BANDWIDTHS * bandwidth
-    step = (summary.max + DENSITY_MARGIN_BANDWIDTHS * bandwidth - start) / (points - 1)
-
-    x = start + F.col("grid_no") * step
-    z = (x - F.col("value")) / bandwidth
-    density = F.sum(F.col("weight") * F.exp(-z * z / 2)) / (summary.n * bandwidth * math.sqrt(math.tau))
-    return (
-        values.rows.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy("grid_no")
-        .agg(F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"))
-        .select("grid_no", x.alias("x"), "density", F.lit(bandwidth).alias("bandwidth"))
+    bandwidth, start, step = F.col("bandwidth"), F.col("start"), F.col("step")
+    margin = DENSITY_MARGIN_BANDWIDTHS * bandwidth
+    gridded = (
+        values.with_summary("n", "sd", "min", "max")
+        .rows.where(F.col("sd") > 0)
+        .withColumn("bandwidth", F.col("sd") * F.col("n") ** (-1 / 5))
+        .withColumn("start", F.col("min") - margin)
+        .withColumn("step", (F.col("max") + margin - start) / (points - 1))
+        .withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", start + F.col("grid_no") * step)
+    )
+    z = (F.col("x") - F.col("value")) / bandwidth
+    density = F.sum(F.col("weight") / F.col("n") * F.exp(-z * z / 2) / bandwidth) / math.sqrt(math.tau)
+    return gridded.groupBy(*values.keys, "grid_no").agg(
+        F.max("x").alias("x"),
+        F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"),
+        F.max(bandwidth).alias("bandwidth"),
     )
 
 

@@ -115,13 +115,37 @@ def carrier_month_fuel(spark: SparkSession, data_dir: str, *, first_year: int =
     )
 
 
+def _fuelled_months(spark: SparkSession, data_dir: str, excluded_carriers: Sequence[str]) -> DataFrame:
+    """The carrier months that have a mean delay and a believable fuel intensity."""
+    months = carrier_month_fuel(spark, data_dir).dropna(subset=["arr_delay_mean", "litres_per_pax_per_100km"])
+    return months.where((F.col("total_gallons") > 0) & ~F.col(CARRIER).isin(list(excluded_carriers)))
+
+
 def fuel_vs_delay(
     spark: SparkSession, data_dir: str, *, excluded_carriers: Sequence[str] = UNDER_REPORTING_CARRIERS
 ) -> DataFrame:
     """Test, over carrier months, whether longer delays go with more fuel per passenger and distance."""
-    months = carrier_month_fuel(spark, data_dir).where(
-        (F.col("total_gallons") > 0) & ~F.col(CARRIER).isin(list(excluded_carriers))
+    months = _fuelled_months(spark, data_dir, excluded_carriers)
+    return (
+        fit_line(months, F.col("arr_delay_mean"), F.col("litres_per_pax_per_100km"))
+        .select("n", "pearson_r", "intercept", "slope", "slope_se", "slope_t", "slope_p", "r_squared")
+        .withColumn("significant", F.col("slope_p") < SIGNIFICANCE_LEVEL)
+    )
+
+
+def carrier_fuel_vs_delay(
+    spark: SparkSession, data_dir: str, *, excluded_carriers: Sequence[str] = UNDER_REPORTING_CARRIERS
+) -> DataFrame:
+    """Set each carrier's usual delay beside its fuel per passenger, and relate the two over its own months.
+
+    Fleets differ, so a trend across carriers need not hold within any one of them.
+    """
+    months = _fuelled_months(spark, data_dir, excluded_carriers)
+    return fit_line(months, F.col("arr_delay_mean"), F.col("litres_per_pax_per_100km"), [CARRIER]).select(
+        CARRIER,
+        F.col("n").alias("n_months"),
+        F.col("mean_x").alias("mean_arr_delay"),
+        F.col("mean_y").alias("mean_litres_per_pax_per_100km"),
+        "slope",
+        "pearson_r",
     )
-    fit = fit_line(months, F.col("arr_delay_mean"), F.col("litres_per_pax_per_100km"))
-    significant = (F.col("slope_p") < SIGNIFICANCE_LEVEL).alias("significant")
-    return fit.select("n", "pearson_r", "intercept", "slope", "slope_se", "slope_t", "slope_p", "r_squared", significant)

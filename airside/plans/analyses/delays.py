@@ -12,19 +12,21 @@ from airside.sources.tables import read_table
 BAND_ERRORS = 1.96
 
 
+def daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every day its number of flights and its average arrival and weather delay."""
+    averages = [F.avg(name).alias(f"avg_{name}") for name in ("arr_delay", "weather_delay")]
+    dated = read_table(spark, data_dir, "flights").where(F.isnotnull("fl_date"))
+    return dated.groupBy("fl_date").agg(F.count("*").alias("n_flights"), *averages)
+
+
 def monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twelve months by the mean and median of their days' average arrival and weather delay.
 
     Every day weighs the same, however many flights it has. Rank 1 is the worst month.
     """
-    days = (
-        read_table(spark, data_dir, "flights")
-        .where(F.isnotnull("fl_date"))
-        .groupBy("fl_date")
-        .agg(F.avg("arr_delay").alias("arr"), F.avg("weather_delay").alias("weather"))
-    )
+    days = daily_delays(spark, data_dir)
     measures = {
-        f"{name}_{delay}": aggregate(delay)
+        f"{name}_{delay}": aggregate(f"avg_{delay}_delay")
         for delay in ("arr", "weather")
         for name, aggregate in (("mean", F.avg), ("median", F.median))
     }

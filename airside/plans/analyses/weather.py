@@ -8,8 +8,8 @@ from airside.functions.operations import WEATHER_KINDS
 from airside.operators.frequencies import Frequencies
 from airside.operators.mean_tests import one_way_anova, pairwise_t_tests
 from airside.operators.normality import shapiro_wilk
-from airside.operators.outliers import in_middle_half
-from airside.operators.shapes import box_summary
+from airside.operators.outliers import Fences, in_middle_half
+from airside.operators.shapes import box_summary, density_curve
 from airside.operators.weather import attach_weather, sheet_to_long
 from airside.sources.tables import read_table, read_weather
 from airside.sources.workspace import materialize
@@ -43,7 +43,7 @@ def _delay_counts(flights: DataFrame, *keys: str) -> tuple[DataFrame, Frequencie
 def weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe arrival delay under each kind of weather, and test its middle half for normality."""
     counts, delays = _delay_counts(_with_origin_weather(spark, data_dir))
-    quartiles = delays.quartiles()
+    quartiles = delays.lookup("q1", "q3")
     middle = Frequencies(quartiles.attach(delays.rows, "value"), delays.keys).where(in_middle_half(F.col("value")))
     shapiro_w = shapiro_wilk(middle).select("weather_code", F.col("w_stat").alias("shapiro_w"))
 
@@ -76,7 +76,7 @@ def weather_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(F.col("weather_code") == code, typical)).alias(f"delay_{kind}")
         for code, kind in enumerate(WEATHER_KINDS)
     ]
-    return delays.quartiles().attach(counts, "arr_delay").groupBy("month").agg(*columns)
+    return delays.lookup("q1", "q3").attach(counts, "arr_delay").groupBy("month").agg(*columns)
 
 
 def delay_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,13 @@ def delay_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.withColumnRenamed("median", "median_delay")
 
 
+def weather_delay_density(spark: SparkSession, data_dir: str, *, points: int = 200) -> DataFrame:
+    """Estimate the smooth density of arrival delay under each kind of weather, within its box-plot fences."""
+    delays = Frequencies.of(_with_origin_weather(spark, data_dir), "arr_delay", ["weather_code"])
+    within_fences = Fences.around(F.col("q1"), F.col("q3")).keeps(F.col("value"))
+    return density_curve(delays.with_summary("q1", "q3").where(within_fences), points)
+
+
 def weather_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether mean arrival delay is the same under all kinds of weather."""
     test = one_way_anova(_with_origin_weather(spark, data_dir), "arr_delay", "weather_code", WEATHER_CODES)

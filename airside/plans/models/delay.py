@@ -66,7 +66,8 @@ def lasso_delay(spark: SparkSession, data_dir: str, *, alpha: float = 0.3, outpu
     """
     training, model = _fit_on_all(spark, data_dir, regressors.Lasso(alpha))
     selected = [(name, value) for name, value in model.coefficients(DELAY_FEATURES).items() if value]
-    publish_report(small_table(spark, selected, _TERMS), output_folder(spark, "lasso_delay", output), "selected_features")
+    folder = output_folder(spark, "lasso_delay", output)
+    publish_report(small_table(spark, selected, _TERMS), folder, "selected_features")
     return _fitted_values(training, model)
 
 

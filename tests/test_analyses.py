@@ -9,9 +9,12 @@ import pytest
 from airside.plans.analyses import carriers, delays, distribution, traffic, weather
 from airside.plans.data import profiling
 from airside.plans.equivalent_sql import equivalent_sql
+from airside.plans.features.training_tables import cancellation_correlations
 from tests import brute_force
 from tests.support import rows_of, run_duckdb
 
+DAY = date(2019, 1, 1)
+
 
 def close_to(expected):
     return pytest.approx(expected, rel=1e-7, abs=1e-12)
@@ -44,15 +47,17 @@ def test_delay_distribution(spark, small_data, cleaned):
         x = cleaned[row.cleaning]
         t = x.mean() / x.std(ddof=1) * len(x) ** 0.5
         skew, kurtosis = brute_force.skewness_score(x), brute_force.kurtosis_score(x)
-        assert row[1:7] == close_to((len(x), x.mean(), np.median(x), x.std(ddof=1), t, brute_force.t_two_sided(t, len(x) - 1)))
+        assert row[1:5] == close_to((len(x), x.mean(), np.median(x), x.std(ddof=1)))
+        assert (row.t_stat, row.t_p) == close_to((t, brute_force.t_two_sided(t, len(x) - 1)))
         assert (row.skew_z, row.kurtosis_z, row.k_squared) == close_to((skew, kurtosis, skew**2 + kurtosis**2))
         assert (row.normal_p, row.is_normal, row.mean_is_zero) == (0, False, row.t_p >= 0.05)
 
 
 def test_shapiro_wilk(spark, small_data, cleaned):
-    expected = [(name, len(cleaned[name]), close_to(brute_force.shapiro_w(cleaned[name])), 0, False) for name in ("iqr", "zscore")]
-
-    assert rows_of(distribution.shapiro_wilk(spark, small_data)) == expected
+    assert rows_of(distribution.shapiro_wilk(spark, small_data)) == [
+        (name, len(cleaned[name]), close_to(brute_force.shapiro_w(cleaned[name])), 0, False)
+        for name in ("iqr", "zscore")
+    ]
 
 
 def test_delay_qq(spark, small_data, cleaned):
@@ -114,7 +119,8 @@ def test_weather_delay(spark, small_data, flights, by_weather):
         n, (q1, q3) = (flights.weather_code_org == code).sum(), np.quantile(x, [0.25, 0.75])
         middle = x[(x > q1) & (x < q3)]
         counts = (code, n, n - len(x), (n - len(x)) / len(flights))
-        expected.append(close_to((*counts, x.mean(), q1, q3, len(middle), middle.mean(), brute_force.shapiro_w(middle))))
+        of_middle = (len(middle), middle.mean(), brute_force.shapiro_w(middle))
+        expected.append(close_to((*counts, x.mean(), q1, q3, *of_middle)))
 
     assert rows_of(weather.weather_delay(spark, small_data)) == expected
 
@@ -126,7 +132,9 @@ def test_weather_anova(spark, small_data, by_weather):
     f = between / 3 / within * (len(everything) - 4)
     p = brute_force.f_upper_tail(f, 3, len(everything) - 4)
 
-    assert weather.weather_anova(spark, small_data).first() == close_to((4, len(everything), between, within, f, p, p < 0.05))
+    row = weather.weather_anova(spark, small_data).first()
+
+    assert row == close_to((4, len(everything), between, within, f, p, p < 0.05))
 
 
 def test_weather_pairwise_tests(spark, small_data, by_weather):
@@ -139,6 +147,17 @@ def test_weather_pairwise_tests(spark, small_data, by_weather):
         assert row[2:] == close_to((len(a), len(b), a.mean(), b.mean(), t, p, p < 0.05))
 
 
+def test_cancellation_correlations(spark, small_data):
+    examples = run_duckdb(small_data, equivalent_sql("cancellation_features")).to_pandas()
+    expected = examples.corr().cancelled.drop(["flight_id", "cancelled"])
+
+    result = cancellation_correlations(spark, small_data).toPandas().set_index(["sampling", "feature"])
+
+    np.testing.assert_allclose(result.pearson_r["original"][expected.index], expected)
+    assert set(result.n["undersampled"]) == {2 * examples.cancelled.sum()}
+    assert result.pearson_r["undersampled"].max() > 2 * expected.max()
+
+
 def test_approximate_quartiles_lie_near_their_true_rank(spark, small_data, flights):
     airports = flights.dropna(subset=["arr_delay"]).groupby("origin_airport_id").arr_delay
 
@@ -153,7 +172,7 @@ def test_approximate_quartiles_lie_near_their_true_rank(spark, small_data, fligh
 
 
 def test_approximate_counts_are_close_and_ignore_repeated_rows(spark, data_folder):
-    day = {"origin_airport_id": 1, "fl_date": date(2019, 5, 1)}
+    day = {"origin_airport_id": 1, "fl_date": DAY}
     busy = [day | {"tail_num": f"N{i}", "dest_airport_id": i % 7} for i in range(50_000)]
     odd = [day | {"origin_airport_id": 2, "tail_num": tail} for tail in ("", "n1", "N1", None)]
 
@@ -167,22 +186,22 @@ def test_approximate_counts_are_close_and_ignore_repeated_rows(spark, data_folde
 @pytest.mark.parametrize(("threshold", "within"), [(39.9, []), (50, ["CA"]), (70, ["CA", "TX"])])
 def test_the_state_that_crosses_the_threshold_is_left_out(spark, data_folder, threshold, within):
     routes = [("CA", "TX"), ("CA", "TX"), ("TX", "CA"), ("CA", "NY"), ("NY", "WA")]
-    rows = [{"fl_date": date(2019, 1, 1), "origin_city_name": f"A, {a}", "dest_city_name": f"B, {b}"} for a, b in routes]
+    rows = [{"fl_date": DAY, "origin_city_name": f"A, {a}", "dest_city_name": f"B, {b}"} for a, b in routes]
 
     states = traffic.state_traffic(spark, data_folder(flights=rows), threshold_pct=threshold)
 
-    assert rows_of(states, "traffic_rank", "state", "cumulative_pct") == [(1, "CA", 40), (2, "TX", 70), (3, "NY", 90), (4, "WA", 100)]
+    ranking = rows_of(states, "traffic_rank", "state", "cumulative_pct")
+    assert ranking == [(1, "CA", 40), (2, "TX", 70), (3, "NY", 90), (4, "WA", 100)]
     assert [row.state for row in states.where("in_top_half").collect()] == within
 
 
 def test_weather_falls_back_to_the_leftmost_city_of_the_state(spark, data_folder):
-    day = date(2019, 1, 1)
     sheet = [
-        {"row_no": 9, "obs_date": day, "waco_tx": "Clear", "austin_tx": "Clear", "reno_nv": "Clear"},
-        {"row_no": 2, "obs_date": day, "waco_tx": "Rain", "austin_tx": None, "reno_nv": "Snow"},
+        {"row_no": 9, "obs_date": DAY, "waco_tx": "Clear", "austin_tx": "Clear", "reno_nv": "Clear"},
+        {"row_no": 2, "obs_date": DAY, "waco_tx": "Rain", "austin_tx": None, "reno_nv": "Snow"},
     ]
     cities = ["Austin, TX", "El Paso, TX", "RENO, NV", "Reno, NV\t", "Ponce, PR", None]
-    rows = [{"fl_date": day, "origin_city_name": city} for city in cities] + [{"origin_city_name": "Waco, TX"}]
+    rows = [{"fl_date": DAY, "origin_city_name": city} for city in cities] + [{"origin_city_name": "Waco, TX"}]
 
     coded = weather.flight_weather(spark, data_folder(flights=rows, weather=sheet))
 

@@ -13,6 +13,8 @@ from airside.plans.models import cancellation, cause
 from tests import brute_force
 from tests.support import by_flight, points, read_rows, rows_of, run_duckdb
 
+pytestmark = pytest.mark.models
+
 FEATURES = list(CLASSIFIER_FEATURES)
 
 
@@ -20,7 +22,8 @@ FEATURES = list(CLASSIFIER_FEATURES)
 def rings(spark):
     """Three classes in rings around the origin, which no straight line separates. Labels 0, 2 and 4 are absent."""
     vectors = np.random.default_rng(5).normal(size=(3000, 2))
-    return points(spark, vectors, np.array([1, 3, 5])[np.digitize(np.linalg.norm(vectors, axis=1), [0.9, 1.5])].tolist())
+    ring = np.digitize(np.linalg.norm(vectors, axis=1), [0.9, 1.5])
+    return points(spark, vectors, (2 * ring + 1).tolist())
 
 
 @pytest.mark.parametrize("classifier", [NearestNeighbours(), Tree(), Forest(), RadialSvm()])
@@ -34,7 +37,8 @@ def test_a_planted_signal_is_learned(rings, classifier):
 
 def test_a_forest_does_not_depend_on_how_rows_are_divided(rings):
     def chances(training):
-        return rows_of(Forest(trees=3, depth=4).fit(LabelledSet.of(training), seed=1).predict(rings), "id", "probability")
+        model = Forest(trees=3, depth=4).fit(LabelledSet.of(training), seed=1)
+        return rows_of(model.predict(rings), "id", "probability")
 
     assert chances(rings.repartition(3)) == chances(rings.orderBy(F.desc("id")))
 
@@ -100,7 +104,10 @@ def test_forest_cancellation_ranks_held_out_flights(spark, medium_data):
     """Ten deep trees on unbalanced rows need thousands of cancellations to rank above chance."""
     result = cancellation.forest_cancellation(spark, medium_data).toPandas()
 
-    test, train = (brute_force.auc(rows.cancelled.to_numpy(), rows.probability.to_numpy()) for _, rows in result.groupby("data_split"))
+    test, train = (
+        brute_force.auc(rows.cancelled.to_numpy(), rows.probability.to_numpy())
+        for _, rows in result.groupby("data_split")
+    )
     assert 0.55 < test < train
 
 

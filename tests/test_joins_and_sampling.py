@@ -19,7 +19,8 @@ from tests.support import physical_plan, rows_of
 @pytest.fixture
 def flights(spark):
     """Sparse ids; one in ten is cancelled and one in ten unknown."""
-    return spark.range(5000).selectExpr("id * id AS flight_id", "CASE id % 10 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE 0 END AS cancelled")
+    cancelled = "CASE id % 10 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE 0 END AS cancelled"
+    return spark.range(5000).selectExpr("id * id AS flight_id", cancelled)
 
 
 def test_a_large_lookup_is_not_broadcast_and_spreads_hot_and_null_keys(spark, setting):
@@ -96,7 +97,7 @@ def test_resampled_means(spark, small_data, history, tmp_path):
     report = spark.read.parquet(f"{tmp_path}/normality_of_means").first()
     assert sorted(means.replicate_no) == list(range(1, 2001))
     assert members.shape == (2000, 75) and (np.diff(members) > 0).all()
-    np.testing.assert_allclose(means.sample_mean, history.arr_delay[members.ravel()].to_numpy().reshape(-1, 75).mean(axis=1))
+    np.testing.assert_allclose(means.sample_mean, [history.arr_delay[ids].to_numpy().mean() for ids in members])
     assert report.mean == pytest.approx(history.arr_delay.mean(), abs=5 * history.arr_delay.std() / 150_000**0.5)
     assert report.n == 2000 and 0 < report.shapiro_w < 1
 

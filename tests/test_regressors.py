@@ -12,10 +12,13 @@ from airside.plans.models import delay
 from tests import brute_force
 from tests.support import by_flight, run_duckdb
 
+pytestmark = pytest.mark.models
+
 
 @pytest.fixture(scope="module")
 def examples(small_data) -> pd.DataFrame:
-    sql = f"FROM ({equivalent_sql('delay_features')}) SEMI JOIN ({equivalent_sql('zscore_outlier_filter')}) USING (flight_id)"
+    sql = f"""FROM ({equivalent_sql('delay_features')})
+              SEMI JOIN ({equivalent_sql('zscore_outlier_filter')}) USING (flight_id)"""
     return by_flight(run_duckdb(small_data, sql))
 
 
@@ -73,7 +76,8 @@ def test_tree_ensembles_keep_up_with_least_squares_on_the_holdout(spark, small_d
     test = (result.data_split == "test").to_numpy()
     linear = brute_force.least_squares(features[~test], labels[~test], at=features[test])
     assert test.mean() == pytest.approx(0.3, abs=0.015)
-    assert brute_force.r_squared(labels[test], result.pred_arr_delay[test]) > brute_force.r_squared(labels[test], linear) - 0.02
+    ensemble_score = brute_force.r_squared(labels[test], result.pred_arr_delay[test])
+    assert ensemble_score > brute_force.r_squared(labels[test], linear) - 0.02
 
 
 def test_having_no_cause_is_the_most_important_feature(spark, small_data):

@@ -32,7 +32,9 @@ HISTORY = [flown(1, 1, 0), flown(1, 1, 20), flown(1, 2, 20), flown(1, 5, 60), fl
 UNKNOWN = (None, None, None)
 
 
-@pytest.mark.parametrize(("job", "after_the_gap"), [(rolling.airport_rolling, (15, 10, 20)), (rolling.airport_rolling_calendar, UNKNOWN)])
+@pytest.mark.parametrize(
+    ("job", "after_the_gap"), [(rolling.airport_rolling, (15, 10, 20)), (rolling.airport_rolling_calendar, UNKNOWN)]
+)
 def test_windows_stay_within_their_airport(spark, data_folder, job, after_the_gap):
     series = job(spark, data_folder(flights=HISTORY), window=2, offset=1)
 

@@ -1,5 +1,7 @@
 """Cross-validation, grid search and the model comparisons built on them."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -10,13 +12,16 @@ from airside.plans.features import training_tables
 from airside.plans.models import cancellation, cause
 from tests.support import points, rows_of
 
+pytestmark = pytest.mark.models
+
 
 @pytest.fixture(scope="module")
 def disc(spark):
     """Class 1 inside a circle, with one label in ten flipped."""
     random = np.random.default_rng(6)
     vectors = random.normal(size=(1500, 2))
-    return points(spark, vectors, ((np.linalg.norm(vectors, axis=1) < 1.1) ^ (random.random(1500) < 0.1)).astype(int).tolist())
+    labels = (np.linalg.norm(vectors, axis=1) < 1.1) ^ (random.random(1500) < 0.1)
+    return points(spark, vectors, labels.astype(int).tolist())
 
 
 def test_the_forest_grid_takes_two_fits_and_the_neighbour_grid_one():
@@ -58,7 +63,7 @@ def test_tune_cause_logistic(spark, tiny_data):
     grid = cause.tune_cause_logistic(spark, tiny_data).toPandas()
 
     best = grid.sort_values(["cv_accuracy", "c_exponent", "penalty"], ascending=[False, True, True]).index[0]
-    assert sorted(zip(grid.penalty, grid.c_exponent)) == [(penalty, c) for penalty in ("l1", "l2") for c in range(-3, 4)]
+    assert sorted(zip(grid.penalty, grid.c_exponent)) == list(product(("l1", "l2"), range(-3, 4)))
     np.testing.assert_allclose(grid.cv_accuracy, np.stack(grid.fold_accuracies) @ np.full(5, 0.2))
     assert list(grid.index[grid.is_best]) == list(grid.test_accuracy.dropna().index) == [best]
     assert grid.test_accuracy[best] > 0.8

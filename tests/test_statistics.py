@@ -95,8 +95,10 @@ def test_t_test_pools_variance_and_is_null_where_undefined(spark):
 def test_anova_of_two_groups_is_the_squared_t_test(spark):
     rows = grouped(spark, a=[1, 2, 3], b=[4, 5, 6])
 
-    assert one_way_anova(rows, "x", "name", "abc").first() == pytest.approx((2, 6, 13.5, 4, 13.5, 0.021312, True), abs=1e-6)
-    assert one_way_anova(rows, "x", "name", "ac").first() == (1, 3, 0, 2, None, None, None)
+    both, alone = (one_way_anova(rows, "x", "name", levels).first() for levels in ("abc", "ac"))
+
+    assert both == pytest.approx((2, 6, 13.5, 4, 13.5, 0.021312, True), abs=1e-6)
+    assert alone == (1, 3, 0, 2, None, None, None)
 
 
 def test_line_fit_of_degenerate_groups(spark):
@@ -106,10 +108,11 @@ def test_line_fit_of_degenerate_groups(spark):
         "level": [(x, 0.1) for x in range(5)],
         "two": [(0, 1), (1, 3), (None, 5)],
     }
-    rows = small_table(spark, [(name, *pair) for name in pairs for pair in pairs[name]], "name string, x double, y double")
+    rows = [(name, *pair) for name in pairs for pair in pairs[name]]
 
-    fits = by_name(fit_line(rows, F.col("x"), F.col("y"), ["name"]).select("slope", "slope_se", "slope_p", "r_squared", "name"))
+    lines = fit_line(small_table(spark, rows, "name string, x double, y double"), F.col("x"), F.col("y"), ["name"])
 
+    fits = by_name(lines.select("slope", "slope_se", "slope_p", "r_squared", "name"))
     assert fits["perfect"][:4] == (pytest.approx(3), 0, None, pytest.approx(1))
     assert fits["upright"][:4] == (None, None, None, None)
     assert fits["level"][:4] == (0, 0, None, None)
@@ -126,7 +129,8 @@ def test_correlations_merge_partitions_and_survive_large_offsets(spark, setting)
 
     matrix = correlation_matrix(rows, list(frame)).toPandas().set_index(["column_a", "column_b"])
 
-    assert matrix.loc["a", "b"].tolist() == matrix.loc["b", "a"].tolist() == pytest.approx([179, frame.a.corr(frame.b)], rel=1e-5)
+    assert matrix.loc["a", "b"].tolist() == matrix.loc["b", "a"].tolist()
+    assert matrix.loc["a", "b"].tolist() == pytest.approx([179, frame.a.corr(frame.b)], rel=1e-5)
     assert matrix.pearson_r["a", "a"] == matrix.pearson_r["flat_beside_b", "flat_beside_b"] == 1
     assert matrix.pearson_r[[("a", "flat"), ("b", "flat_beside_b"), ("empty", "a")]].isna().all()
     assert (len(matrix), matrix.n["empty", "a"]) == (25, 0)
@@ -143,7 +147,7 @@ def test_a_value_exactly_three_deviations_out_is_dropped(spark):
 def test_box_plot_fences_are_inclusive(spark):
     rows = grouped(spark, a=[-1, 2, 3, 4, 100, None])
 
-    assert rows_of(drop_iqr_outliers(rows, "x"), "x", "lower_fence", "upper_fence") == [(x, -1, 7) for x in (-1, 2, 3, 4)]
+    assert rows_of(drop_iqr_outliers(rows, "x")) == [("a", x, -1, 7) for x in (-1, 2, 3, 4)]
     assert shapes.box_summary(Frequencies.of(rows, "x", ["name"])).first() == ("a", 5, 2, 3, 4, -1, 4, 0, 1)
 
 
