@@ -1,18 +1,20 @@
 """Many-to-one joins that hold up whatever the size of the lookup and however skewed the keys."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType
 
 from airside.functions.aggregates import total
 from airside.session import shuffle_partitions
 from airside.sources.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.airside.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# Where the session names no limit. It exceeds Spark's default because sizes are measured here, not estimated.
+DEFAULT_BROADCAST_LIMIT = "64m"
 
 # A key is hot when it holds this share of the rows, so there are at most 200 hot keys.
 HOT_SHARE = 0.005
@@ -20,17 +22,21 @@ HOT_SHARE = 0.005
 _SALTS_PER_PARTITION = 8
 
 
-def _variable_bytes(column: StructField) -> Column:
-    length = F.octet_length if isinstance(column.dataType, StringType) else lambda name: 8 * F.array_size(name)
-    return total(length(column.name))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; negative if the session has switched broadcasts off."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def measure_bytes(rows: DataFrame) -> int:
     """The size in memory of a table of numbers, dates, text and arrays of numbers."""
     size = F.count("*") * 8 * (len(rows.columns) + 1)
     for column in rows.schema:
-        if isinstance(column.dataType, StringType | ArrayType):
-            size += _variable_bytes(column)
+        if isinstance(column.dataType, StringType):
+            size += total(F.octet_length(column.name))
+        elif isinstance(column.dataType, ArrayType):
+            size += 8 * total(F.array_size(column.name))
     return rows.agg(size).first()[0]
 
 
@@ -53,20 +59,33 @@ class Lookup:
         A lookup within the broadcast limit goes to the executors and the facts do not move. A larger
         one is joined by shuffle, with the rows of each hot key spread by their ``spread_by`` column.
         """
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.n_bytes <= int(limit):
-            return facts.join(F.broadcast(self.rows), list(self.keys), "left")
-        return salted_join(facts, self.rows, self.keys, spread_by)
+        return attach_all(facts, [self], spread_by)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join by shuffle, spreading every hot key, the null key included, over all partitions."""
-    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+def attach_all(facts: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:
+    """Attach several lookups as :meth:`Lookup.attach` does. Hot keys are found in the bare facts."""
+    limit, joined = broadcast_limit(facts.sparkSession), facts
+    # Large lookups go first, so that the rows are still narrow when they are shuffled.
+    for lookup in sorted(lookups, key=lambda lookup: lookup.n_bytes <= limit):
+        if lookup.n_bytes <= limit:
+            joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
+        else:
+            joined = _salted_join(joined, lookup, _has_hot_key(facts, lookup.keys), spread_by)
+    return joined
+
+
+def _has_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key, which may be null, is among the frequent ones of the facts. It takes no shuffle."""
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(ways))).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+
+
+def _salted_join(facts: DataFrame, lookup: Lookup, is_hot: Column, spread_by: str) -> DataFrame:
+    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(ways))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    copies = lookup.rows.withColumn("_salt", every_salt).hint("merge")
+    return facts.withColumn("_salt", own_salt).join(copies, [*lookup.keys, "_salt"], "left").drop("_salt")
 
 
 def with_every_label(results: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:

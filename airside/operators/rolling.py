@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.functions.clock import scheduled_hours
-from airside.operators.joins import Lookup
+from airside.operators.joins import Lookup, attach_all
 from airside.session import run_together
 from airside.sources.workspace import materialize
 
@@ -136,9 +136,7 @@ def _attach(flights: DataFrame, features: Mapping[Series, DataFrame]) -> DataFra
         for series, rows in features.items()
     ]
     columns = [*flights.columns, *(name for series in features for name in series.features)]
-    for lookup in run_together(flights.sparkSession, steps):
-        flights = lookup.attach(flights, spread_by="flight_id")
-    return flights.select(*columns)
+    return attach_all(flights, run_together(flights.sparkSession, steps), spread_by="flight_id").select(*columns)
 
 
 def daily_history(flights: DataFrame, families: Sequence[Series] = ALL_SERIES) -> dict[Series, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airside.operators import sampling
 from airside.operators.encoding import CategoryCodes
-from airside.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from airside.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, broadcast_limit
 from airside.plans.analyses.distribution import resampled_means
 from airside.plans.data import samples
 from airside.sources.tables import small_table
@@ -38,6 +38,15 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_hot_and_null_keys(spark, se
     assert max(Counter(row[0] for row in shuffled.select(F.spark_partition_id(), "name").collect()).values()) < 9000 / 6
 
 
+@pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("2048b", 2048), ("10MB", 10 << 20), ("1g", 1 << 30)])
+def test_the_sessions_broadcast_limit_replaces_the_default(spark, setting, text, limit):
+    assert broadcast_limit(spark) == 64 << 20
+
+    setting(BROADCAST_LIMIT_SETTING, text)
+
+    assert broadcast_limit(spark) == limit
+
+
 def test_category_codes_follow_code_points_and_unseen_values_share_one(spark):
     def column(*values):
         return small_table(spark, enumerate(values), "id int, carrier string")
