@@ -11,6 +11,7 @@ again. Queries are routed to cells and meet the members in a shuffle by cell:
 Points are rows of a unique ``id`` and a ``vector``; candidates also have an integer ``label``.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -165,6 +166,10 @@ class NeighbourIndex:
                 visits = materialize(_keep_first(visits, probes, ["id"], ["gap", "cell"]).drop("rank"))
         return self._search(visits, k)
 
+    def thorough_probes(self) -> int:
+        """Enough probes to find nearly all true neighbours. Finer and deeper cells need more."""
+        return math.ceil(1.5 * math.sqrt(self.levels[0].count())) * len(self.levels) if self.levels else 1
+
     def exact(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` nearest members, in the layout of :meth:`approximate`.
 

@@ -54,8 +54,7 @@ def linear_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_delay(spark: SparkSession, data_dir: str, *, alpha: float = 0.3) -> DataFrame:
     """Fit arrival delay with a ridge penalty and report each feature's minutes per standard deviation."""
     training, model = _fit_on_all(spark, data_dir, regressors.Ridge(alpha))
-    # The features are centred, so the intercept is the mean delay.
-    terms = {**model.coefficients(DELAY_FEATURES), "intercept": training.label_mean} if training.size else {}
+    terms = model.coefficients(spark, DELAY_FEATURES) if training.size else {}
     return small_table(spark, terms.items(), _TERMS)
 
 
@@ -65,7 +64,8 @@ def lasso_delay(spark: SparkSession, data_dir: str, *, alpha: float = 0.3, outpu
     The report ``selected_features`` lists the features that keep a coefficient.
     """
     training, model = _fit_on_all(spark, data_dir, regressors.Lasso(alpha))
-    selected = [(name, value) for name, value in model.coefficients(DELAY_FEATURES).items() if value]
+    terms = model.coefficients(spark, DELAY_FEATURES)
+    selected = [(name, terms[name]) for name in DELAY_FEATURES if terms[name]]
     folder = output_folder(spark, "lasso_delay", output)
     publish_report(small_table(spark, selected, _TERMS), folder, "selected_features")
     return _fitted_values(training, model)
