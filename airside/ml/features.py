@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.clock import date_parts
+from airside.functions.nulls import all_known
 from airside.functions.operations import DELAY_TYPES, dominant_cause
 from airside.functions.places import CENSUS_DIVISIONS, NO_DIVISION, census_division, state_code
 from airside.ml.scaling import Scaler
@@ -85,12 +86,12 @@ class ClassifierEncoder:
 
     def cancellation_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
         """Complete flights, labelled by ``cancelled``, with any further columns to ``keep``."""
-        examples = rolled.where(F.col("cancelled").isin(0, 1)).dropna(subset=REQUIRED_COLUMNS)
+        examples = rolled.where(F.col("cancelled").isin(0, 1)).where(all_known(*REQUIRED_COLUMNS))
         return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *keep, "cancelled")
 
     def cause_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
         """Complete flights, labelled by ``delay_type``, with any further columns to ``keep``."""
-        examples = rolled.dropna(subset=(*REQUIRED_COLUMNS, "crs_elapsed_time"))
+        examples = rolled.where(all_known(*REQUIRED_COLUMNS, "crs_elapsed_time"))
         label = dominant_cause().alias("delay_type")
         return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *keep, label)
 
@@ -113,7 +114,7 @@ class DelayEncoder:
 
     def examples(self, rolled: DataFrame) -> DataFrame:
         """The rolled flights that have an arrival delay and lack no feature."""
-        return self._fill_taxi_in(rolled).dropna(subset=("arr_delay", "cancelled", *ROLLING_FEATURES))
+        return self._fill_taxi_in(rolled).where(all_known("arr_delay", "cancelled", *ROLLING_FEATURES))
 
     def delay_table(self, rolled: DataFrame) -> DataFrame:
         """The examples' features, their true cause among them, labelled by ``arr_delay``."""
@@ -173,15 +174,14 @@ class FeatureSpace:
 
     @classmethod
     def of(cls, flights: DataFrame, schedule: DataFrame) -> "FeatureSpace":
-        spark = flights.sparkSession
-        daily, encoder = run_together(spark, [partial(fit, flights) for fit in (stored_history, ClassifierEncoder.fit)])
-        rolled, scheduled = run_together(
-            spark,
-            [
-                partial(with_rolling_features, flights, history=daily),
-                partial(with_features_as_of, schedule.dropna(subset=REQUIRED_COLUMNS), daily),
-            ],
-        )
+        spark, complete = flights.sparkSession, schedule.where(all_known(*REQUIRED_COLUMNS))
+
+        def roll_both() -> list[DataFrame]:
+            daily = stored_history(flights)
+            steps = (partial(with_rolling_features, flights), partial(with_features_as_of, complete))
+            return run_together(spark, [partial(step, history=daily) for step in steps])
+
+        (rolled, scheduled), encoder = run_together(spark, [roll_both, partial(ClassifierEncoder.fit, flights)])
         cause = F.when(F.isnotnull("crs_elapsed_time"), dominant_cause())
         history = materialize(encoder.cancellation_table(rolled.withColumn("delay_type", cause), "delay_type"))
         scoring = encoder.encode(scheduled).select("flight_id", *CLASSIFIER_FEATURES)

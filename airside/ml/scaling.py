@@ -1,5 +1,6 @@
 """Standardization by the population deviation, learned once and applied unchanged afterwards."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,17 @@ from pyspark.sql import functions as F
 
 from airside.functions.aggregates import deviation
 
+_SETTLED_BITS = 34
+
+
+def _settled(mean: float, spread: float) -> tuple[float, float]:
+    """Cut both figures to ten digits of the spread.
+
+    Their last bits depend on how the rows were partitioned, and would be enough to grow different trees.
+    """
+    unit = math.ldexp(1.0, math.frexp(spread)[1] - _SETTLED_BITS)
+    return mean - math.remainder(mean, unit), spread - math.remainder(spread, unit)
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -25,7 +37,7 @@ class Scaler:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         values = rows.select(F.posexplode(F.array(*features).cast("array<double>")).alias("place", "value"))
         moments = values.groupBy("place").agg(F.avg("value"), deviation("value"))
-        found = {place: (mean or 0.0, spread) for place, mean, spread in moments.collect()}
+        found = {place: _settled(mean or 0.0, spread) for place, mean, spread in moments.collect()}
         means, deviations = zip(*[found.get(place, (0.0, 0.0)) for place in range(len(features))])
         return cls(list(features), list(means), list(deviations))
 

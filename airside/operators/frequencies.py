@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.aggregates import total, varies
+from airside.functions.nulls import all_known
 from airside.operators.joins import Lookup
 from airside.operators.ordering import SLICE, SLICE_START, slice_by_range
 
@@ -47,8 +48,7 @@ class Frequencies:
         ``weight`` replaces the number of rows.
         """
         aggregates = [count.alias(name) for name, count in {"weight": F.count("*"), **counts}.items()]
-        known = rows.dropna(subset=list(keys)) if keys else rows
-        counted = known.where(F.isnotnull(column)).groupBy(*keys, F.col(column).alias("value")).agg(*aggregates)
+        counted = rows.where(all_known(*keys, column)).groupBy(*keys, F.col(column).alias("value")).agg(*aggregates)
         return cls(slice_by_range(counted, *keys, "value"), tuple(keys))
 
     def where(self, condition: Column) -> "Frequencies":

@@ -6,12 +6,14 @@ calendar day, however many flights its airport or carrier has.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.functions.clock import scheduled_hours
+from airside.functions.nulls import all_known
 from airside.operators.joins import Lookup, attach_all
 from airside.session import run_together
 from airside.sources.workspace import materialize
@@ -88,7 +90,7 @@ def daily_means(flights: DataFrame, series: Series) -> DataFrame:
 
     A date is observed as soon as the key has a flight on it, even one without values.
     """
-    keyed = flights.withColumns(scheduled_hours()).dropna(subset=series.day_keys)
+    keyed = flights.withColumns(scheduled_hours()).where(all_known(*series.day_keys))
     return keyed.groupBy(*series.day_keys).agg(*[F.avg(name).alias(f"day_{name}") for name in series.measures])
 
 
@@ -130,6 +132,13 @@ def roll_as_of(daily: DataFrame, wanted: DataFrame, series: Series, lag: Lag = D
     )
 
 
+def _days_in_use(daily: DataFrame, series: Series, lag: Lag, first_wanted: date | None) -> DataFrame:
+    """Drop the days that have left their key's window by the first wanted date."""
+    known_by_then = F.date_add("fl_date", lag.offset) <= F.lit(first_wanted)
+    age = F.count_if(known_by_then).over(Window.partitionBy(*series.keys).orderBy(F.desc("fl_date")))
+    return daily.withColumn("age", age).where(F.col("age") <= lag.window).drop("age")
+
+
 def _attach(flights: DataFrame, features: Mapping[Series, DataFrame]) -> DataFrame:
     steps = [
         partial(Lookup.of, rows.select(*series.day_keys, *series.features), series.day_keys)
@@ -167,4 +176,9 @@ def with_features_as_of(
 ) -> DataFrame:
     """Give every future flight its scheduled hours and the statistics known ``lag.offset`` days before it."""
     schedule = schedule.withColumns(scheduled_hours())
-    return _attach(schedule, {series: roll_as_of(daily, schedule, series, lag) for series, daily in history.items()})
+    first_wanted = schedule.agg(F.min("fl_date")).first()[0]
+    features = {
+        series: roll_as_of(_days_in_use(daily, series, lag, first_wanted), schedule, series, lag)
+        for series, daily in history.items()
+    }
+    return _attach(schedule, features)

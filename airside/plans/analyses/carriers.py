@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.aggregates import percent, total
 from airside.functions.distributions import SIGNIFICANCE_LEVEL
+from airside.functions.nulls import all_known
 from airside.functions.operations import fuel_intensity, has_plausible_delays
 from airside.operators.line_fit import fit_line
 from airside.operators.profile import group_stats
@@ -117,7 +118,7 @@ def carrier_month_fuel(spark: SparkSession, data_dir: str, *, first_year: int =
 
 def _fuelled_months(spark: SparkSession, data_dir: str, excluded_carriers: Sequence[str]) -> DataFrame:
     """The carrier months that have a mean delay and a believable fuel intensity."""
-    months = carrier_month_fuel(spark, data_dir).dropna(subset=["arr_delay_mean", "litres_per_pax_per_100km"])
+    months = carrier_month_fuel(spark, data_dir).where(all_known("arr_delay_mean", "litres_per_pax_per_100km"))
     return months.where((F.col("total_gallons") > 0) & ~F.col(CARRIER).isin(list(excluded_carriers)))
 
 

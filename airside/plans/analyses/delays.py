@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.functions.nulls import all_known
 from airside.functions.operations import has_plausible_delays, is_late, speed_mph
 from airside.operators.line_fit import fit_line
 from airside.operators.mean_tests import pairwise_t_tests
@@ -68,7 +69,7 @@ def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_by_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace mean arrival delay, with its 95% confidence band, for each value of departure delay."""
-    flights = read_table(spark, data_dir, "flights").where("dep_delay IS NOT NULL AND arr_delay IS NOT NULL")
+    flights = read_table(spark, data_dir, "flights").where(all_known("dep_delay", "arr_delay"))
     n, mean = F.count("*"), F.avg("arr_delay")
     reach = BAND_ERRORS * F.stddev_samp("arr_delay") / F.sqrt(n)
     return flights.groupBy("dep_delay").agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.clock import NO_PERIOD, clock_hour, four_hour_period
+from airside.functions.nulls import all_known
 from airside.functions.operations import haul_class
 from airside.operators.line_fit import fit_line
 from airside.operators.reshape import one_row_each
@@ -29,7 +30,7 @@ def taxi_traffic_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure at each airport whether busier four-hour periods bring longer taxi-out times."""
     periods = (
         read_table(spark, data_dir, "flights")
-        .dropna(subset=["origin_airport_id", "fl_date", "taxi_out"])
+        .where(all_known("origin_airport_id", "fl_date", "taxi_out"))
         .groupBy("origin_airport_id", "fl_date", four_hour_period(F.col("dep_time")).alias("period"))
         .agg(F.count("*").alias("traffic"), F.avg("taxi_out").alias("taxi_out"))
         .where(F.col("period") != NO_PERIOD)
@@ -51,7 +52,7 @@ def haul_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hourly = (
         read_table(spark, data_dir, "flights")
-        .where("wheels_off IS NOT NULL AND air_time IS NOT NULL")
+        .where(all_known("wheels_off", "air_time"))
         .groupBy(haul_class(F.col("air_time")).alias("haul"), clock_hour(F.col("wheels_off")).alias("take_off_hr"))
         .agg(F.count("*").alias("n_flights"))
     )

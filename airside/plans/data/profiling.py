@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.aggregates import percent
+from airside.functions.nulls import all_known
 from airside.functions.operations import dominant_cause
 from airside.operators import correlation, profile
 from airside.operators.outliers import Z_LIMIT, drop_delay_outliers, drop_iqr_outliers
@@ -102,7 +103,7 @@ def key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each origin airport's arrival-delay quartiles from one small sketch per airport."""
-    delays = read_table(spark, data_dir, "flights").where("origin_airport_id IS NOT NULL AND arr_delay IS NOT NULL")
+    delays = read_table(spark, data_dir, "flights").where(all_known("origin_airport_id", "arr_delay"))
     quartiles = F.percentile_approx("arr_delay", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return delays.groupBy("origin_airport_id").agg(
         F.count("*").alias("n"), *[quartiles[i].alias(name) for i, name in enumerate(("q1", "median_delay", "q3"))]
@@ -111,7 +112,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different aircraft and destinations each origin airport sees in a year."""
-    flights = read_table(spark, data_dir, "flights").where("origin_airport_id IS NOT NULL AND fl_date IS NOT NULL")
+    flights = read_table(spark, data_dir, "flights").where(all_known("origin_airport_id", "fl_date"))
     # Sketches skip empty text, so tail numbers go in as hashes.
     counted = {
         "n_aircraft": F.when(F.isnotnull("tail_num"), F.xxhash64("tail_num")),

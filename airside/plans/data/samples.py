@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.nulls import all_known
 from airside.functions.randomness import DEFAULT_SEED
 from airside.operators.sampling import TEST_SHARE, sample_rows, undersample, with_split
 from airside.sources.tables import read_table
@@ -25,7 +26,7 @@ def sample_city_days(spark: SparkSession, data_dir: str, *, size: int = 500, see
     city_day = ["dest_city_name", "fl_date"]
     means = (
         read_table(spark, data_dir, "flights")
-        .dropna(subset=city_day)
+        .where(all_known(*city_day))
         .groupBy(*city_day)
         .agg(F.avg("dep_delay").alias("avg_dep_delay"), F.avg("arr_delay").alias("avg_arr_delay"))
     )

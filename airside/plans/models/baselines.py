@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.nulls import all_known
 from airside.functions.operations import is_late
 from airside.operators import metrics
 from airside.operators.joins import with_every_label
@@ -12,7 +13,7 @@ from airside.sources.tables import read_table
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, for each carrier, the rule that a late departure means a late arrival."""
-    flights = read_table(spark, data_dir, "flights").dropna(subset=["op_unique_carrier", "dep_delay", "arr_delay"])
+    flights = read_table(spark, data_dir, "flights").where(all_known("op_unique_carrier", "dep_delay", "arr_delay"))
     truth, forecast = is_late(F.col("arr_delay")), is_late(F.col("dep_delay"))
     return metrics.binary_scores(flights, truth, forecast, ["op_unique_carrier"]).drop("roc_auc")
 

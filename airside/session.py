@@ -20,7 +20,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Jobs here are chains of many short queries, so the cost of building and compiling each counts.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -7,6 +7,7 @@ and counts per key and day, however many flights are reported.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.functions.nulls import all_known
 from airside.operators.rolling import DEFAULT_LAG, Lag, Series, daily_means, roll_observed_days
 from airside.sources.workspace import materialize
 from airside.streaming.daily_table import DailyTable
@@ -17,7 +18,7 @@ def maintain_airport_daily_means(flights: DataFrame, folder: str, interval: str
     """Keep each origin airport's daily flights, mean delays and mean taxi-out time in ``airport_days``."""
     keys = ["origin_airport_id", "fl_date"]
     means = [F.avg(name).alias(f"avg_{name}") for name in ("dep_delay", "arr_delay", "taxi_out")]
-    days = flights.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("n_flights"), *means)
+    days = flights.where(all_known(*keys)).groupBy(*keys).agg(F.count("*").alias("n_flights"), *means)
     table = DailyTable.open(flights.sparkSession, f"{folder}/airport_days", days.schema, keys)
 
     def store(changed_days: DataFrame, batch_id: int) -> None:

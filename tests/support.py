@@ -1,7 +1,8 @@
 """Helpers that build small tables and compare results."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -95,6 +96,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.equals(theirs), field.name
 
 
+@contextmanager
+def started[T](steps: Mapping[str, Callable[[], T]]) -> Iterator[Mapping[str, Future[T]]]:
+    """Run steps in the background. On small tables a job mostly waits, so several at once finish sooner."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(step) for name, step in steps.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The text that ``explain`` prints."""
     with redirect_stdout(StringIO()) as text:

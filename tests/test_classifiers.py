@@ -1,5 +1,7 @@
 """The cancellation and cause classifiers against direct solutions and on held-out rows."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +13,7 @@ from airside.operators.metrics import accuracy
 from airside.plans.equivalent_sql import equivalent_sql
 from airside.plans.models import cancellation, cause
 from tests import brute_force
-from tests.support import by_flight, points, read_rows, rows_of, run_duckdb
+from tests.support import by_flight, points, read_rows, rows_of, run_duckdb, started
 
 pytestmark = pytest.mark.models
 
@@ -52,23 +54,39 @@ def test_one_class_is_predicted_with_certainty(spark, label):
     assert rows_of(predicted.select("prediction", chance_of(1))) == [(label, label)] * 2
 
 
-def test_logistic_cancellation_reaches_the_penalized_optimum(spark, small_data):
+@pytest.fixture(scope="module")
+def runs(spark, small_data, medium_data):
+    # Ten deep trees on unbalanced rows need thousands of cancellations to rank above chance.
+    folders = {
+        cancellation.forest_cancellation: medium_data,
+        cancellation.logistic_cancellation: small_data,
+        cancellation.cross_validate_cancellation: small_data,
+        cancellation.knn_cancellation: small_data,
+        cancellation.svm_cancellation: small_data,
+        cause.logistic_cause: small_data,
+        cause.tree_cause: small_data,
+    }
+    with started({job.__name__: partial(job, spark, data) for job, data in folders.items()}) as jobs:
+        yield jobs
+
+
+def test_logistic_cancellation_reaches_the_penalized_optimum(runs, small_data):
     sql = f"""FROM ({equivalent_sql('standardized_features')})
               LEFT JOIN (SELECT 'history' AS row_set, flight_id, cancelled FROM flights) USING (row_set, flight_id)"""
     history, scoring = (rows for _, rows in by_flight(run_duckdb(small_data, sql)).groupby("row_set"))
     labels = history.cancelled.to_numpy()
     exact = brute_force.logistic(history[FEATURES].to_numpy(), labels, at=scoring[FEATURES].to_numpy(), binary=True)
 
-    result = by_flight(cancellation.logistic_cancellation(spark, small_data).toArrow())
+    result = by_flight(runs["logistic_cancellation"].result().toArrow())
 
     np.testing.assert_allclose(result.probability, exact[:, 1], rtol=1e-3)
     assert (result.pred_cancelled == (result.probability > 0.5)).all()
 
 
-def test_logistic_cause_reaches_the_penalized_optimum(spark, small_data):
+def test_logistic_cause_reaches_the_penalized_optimum(runs, small_data):
     raw = by_flight(run_duckdb(small_data, equivalent_sql("cause_features")))[FEATURES].to_numpy()
 
-    result = by_flight(cause.logistic_cause(spark, small_data).toArrow())
+    result = by_flight(runs["logistic_cause"].result().toArrow())
 
     train, chances = (result.data_split == "train").to_numpy(), result.filter(regex=r"p\d").to_numpy()
     features = brute_force.standardize(raw, by=raw[train])
@@ -77,10 +95,10 @@ def test_logistic_cause_reaches_the_penalized_optimum(spark, small_data):
     assert (result.pred_cause == chances.argmax(axis=1)).all()
 
 
-def test_cross_validation_predicts_each_fold_from_the_others(spark, small_data):
+def test_cross_validation_predicts_each_fold_from_the_others(runs, small_data):
     raw = by_flight(run_duckdb(small_data, equivalent_sql("cancellation_features")))[FEATURES].to_numpy()
 
-    result = by_flight(cancellation.cross_validate_cancellation(spark, small_data).toArrow())
+    result = by_flight(runs["cross_validate_cancellation"].result().toArrow())
 
     assert np.ptp(pd.crosstab(result.cancelled, result.fold).to_numpy(), axis=1).max() <= 1
     for fold, rows in result.groupby("fold"):
@@ -92,17 +110,16 @@ def test_cross_validation_predicts_each_fold_from_the_others(spark, small_data):
     np.testing.assert_allclose(result.cv_accuracy, result.groupby("fold").fold_accuracy.first().mean())
 
 
-def test_tree_cause_reports_the_share_of_its_leaves(spark, small_data):
-    train = cause.tree_cause(spark, small_data).where("data_split = 'train'").toPandas()
+def test_tree_cause_reports_the_share_of_its_leaves(runs):
+    train = runs["tree_cause"].result().where("data_split = 'train'").toPandas()
 
     right = (train.pred_cause == train.delay_type).mean()
     assert train.leaf_share.mean() == pytest.approx(right)
     assert right > train.delay_type.value_counts(normalize=True).max()
 
 
-def test_forest_cancellation_ranks_held_out_flights(spark, medium_data):
-    """Ten deep trees on unbalanced rows need thousands of cancellations to rank above chance."""
-    result = cancellation.forest_cancellation(spark, medium_data).toPandas()
+def test_forest_cancellation_ranks_held_out_flights(runs):
+    result = runs["forest_cancellation"].result().toPandas()
 
     test, train = (
         brute_force.auc(rows.cancelled.to_numpy(), rows.probability.to_numpy())
@@ -111,16 +128,16 @@ def test_forest_cancellation_ranks_held_out_flights(spark, medium_data):
     assert 0.55 < test < train
 
 
-def test_knn_cancellation_flags_cancelled_test_flights_more_often(spark, small_data):
-    result = cancellation.knn_cancellation(spark, small_data).toPandas()
+def test_knn_cancellation_flags_cancelled_test_flights_more_often(runs):
+    result = runs["knn_cancellation"].result().toPandas()
 
     flagged = result.groupby("cancelled").pred_cancelled.mean()
     assert (result.pred_cancelled.isna() == (result.data_split == "train")).all()
     assert flagged[1] > 1.5 * flagged[0] > 0
 
 
-def test_svm_cancellation_ranks_held_out_flights_without_seeing_their_labels(spark, small_data, data_folder):
-    result = by_flight(cancellation.svm_cancellation(spark, small_data).toArrow())
+def test_svm_cancellation_ranks_held_out_flights_without_seeing_their_labels(spark, runs, small_data, data_folder):
+    result = by_flight(runs["svm_cancellation"].result().toArrow())
     test = result.query("data_split == 'test'")
     flipped = [
         row | {"cancelled": 1 - row["cancelled"]} if row["flight_id"] in test.index else row

@@ -1,5 +1,6 @@
 """Cross-validation, grid search and the model comparisons built on them."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from airside.ml.classifiers import Forest, LabelledSet, Logistic, NearestNeighbo
 from airside.ml.shared_fits import group_by_fit, validate
 from airside.plans.features import training_tables
 from airside.plans.models import cancellation, cause
-from tests.support import points, rows_of
+from tests.support import points, rows_of, started
 
 pytestmark = pytest.mark.models
 
@@ -59,8 +60,24 @@ def test_the_search_picks_the_model_that_fits_the_signal(disc):
     assert [len(scores) for scores in validation.fold_accuracies.values()] == [3] * 3
 
 
-def test_tune_cause_logistic(spark, tiny_data):
-    grid = cause.tune_cause_logistic(spark, tiny_data).toPandas()
+@pytest.fixture(scope="module")
+def output(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("selection"))
+
+
+@pytest.fixture(scope="module")
+def runs(spark, tiny_data, output):
+    steps = {
+        "logistic": partial(cause.tune_cause_logistic, spark, tiny_data),
+        "cause": partial(cause.cause_model_selection, spark, tiny_data),
+        "cancellation": partial(cancellation.cancellation_model_selection, spark, tiny_data, output=output),
+    }
+    with started(steps) as jobs:
+        yield jobs
+
+
+def test_tune_cause_logistic(runs):
+    grid = runs["logistic"].result().toPandas()
 
     best = grid.sort_values(["cv_accuracy", "c_exponent", "penalty"], ascending=[False, True, True]).index[0]
     assert sorted(zip(grid.penalty, grid.c_exponent)) == list(product(("l1", "l2"), range(-3, 4)))
@@ -69,8 +86,8 @@ def test_tune_cause_logistic(spark, tiny_data):
     assert grid.test_accuracy[best] > 0.8
 
 
-def test_cause_model_selection(spark, tiny_data):
-    models = cause.cause_model_selection(spark, tiny_data).toPandas().set_index("model")
+def test_cause_model_selection(spark, runs, tiny_data):
+    models = runs["cause"].result().toPandas().set_index("model")
 
     assert set(models.index) == {*selection.BASE_MODELS, "knn_tuned", "logistic_tuned"}
     assert set(models.n_train + models.n_test) == {training_tables.cause_features(spark, tiny_data).count()}
@@ -78,10 +95,10 @@ def test_cause_model_selection(spark, tiny_data):
     assert models.train_accuracy["tree"] > 95 > models.test_accuracy["logistic_tuned"] > models.test_accuracy["tree"]
 
 
-def test_cancellation_model_selection(spark, tiny_data, tmp_path):
-    models = cancellation.cancellation_model_selection(spark, tiny_data, output=str(tmp_path)).toPandas()
+def test_cancellation_model_selection(spark, runs, output):
+    models = runs["cancellation"].result().toPandas()
 
-    sizes = {row[:2]: row[2] for row in rows_of(spark.read.parquet(f"{tmp_path}/class_counts"))}
+    sizes = {row[:2]: row[2] for row in rows_of(spark.read.parquet(f"{output}/class_counts"))}
     flagged = (models.tp + models.fp).groupby(models.sampling).sum()
     assert len(models) == len(set(zip(models.sampling, models.model))) == 21 and models.notna().all(axis=None)
     assert (models.tp + models.fn).nunique() == (models.fp + models.tn).nunique() == 1
