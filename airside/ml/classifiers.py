@@ -34,15 +34,21 @@ _VOTE_CELLS = CellSizes(target=2048, fanout=1024)
 
 @dataclass(frozen=True)
 class LabelledSet:
-    """Stored training points and the size of each class."""
+    """Training points and the size of each class."""
 
     points: DataFrame
     counts: Mapping[int, int]
 
     @classmethod
     def of(cls, points: DataFrame, fewest_partitions: int = SOLO_PARTITIONS) -> "LabelledSet":
-        counts = dict(sorted(points.groupBy("label").count().collect()))
-        return cls(lay_out(points, sum(counts.values()), fewest_partitions), counts)
+        """Points in the fixed layout that makes every classifier repeatable."""
+        counted = cls.in_place(points)
+        return cls(lay_out(points, counted.size, fewest_partitions), counted.counts)
+
+    @classmethod
+    def in_place(cls, points: DataFrame) -> "LabelledSet":
+        """Points left where they are. That saves a shuffle for logistic models, which draw nothing at random."""
+        return cls(points, dict(sorted(points.groupBy("label").count().collect())))
 
     @property
     def classes(self) -> list[int]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.clock import date_parts
 from airside.functions.nulls import all_known
-from airside.functions.operations import DELAY_TYPES, dominant_cause
+from airside.functions.operations import CAUSE_LABELS, DELAY_TYPES, dominant_cause
 from airside.functions.places import CENSUS_DIVISIONS, NO_DIVISION, census_division, state_code
 from airside.ml.scaling import Scaler
 from airside.operators.encoding import CategoryCodes, indicators
@@ -61,6 +61,19 @@ REQUIRED_COLUMNS = (
     "crs_arr_time",
     "distance",
 )
+# All that the encoders read of a rolled past flight.
+ENCODER_INPUTS = (
+    "flight_id",
+    *REQUIRED_COLUMNS,
+    "crs_elapsed_time",
+    "origin_city_name",
+    "dep_hr",
+    "arr_hr",
+    *ROLLING_FEATURES,
+    "cancelled",
+    "arr_delay",
+    *CAUSE_LABELS,
+)
 
 
 def _mean(flights: DataFrame, column: str) -> float | None:

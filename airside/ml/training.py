@@ -51,7 +51,15 @@ class SplitPoints:
     def of(
         cls, examples: DataFrame, features: Sequence[str], label: str, seed: int, test_share: float = TEST_SHARE
     ) -> "SplitPoints":
-        split = with_split(materialize(examples), seed, test_share)
+        """Store the examples, which are read many times, and split them."""
+        return cls.of_stored(materialize(examples), features, label, seed, test_share)
+
+    @classmethod
+    def of_stored(
+        cls, examples: DataFrame, features: Sequence[str], label: str, seed: int, test_share: float = TEST_SHARE
+    ) -> "SplitPoints":
+        """Split examples that are cheap to read again."""
+        split = with_split(examples, seed, test_share)
         scaler = Scaler.fit(split.where(is_training()), features)
         return cls(to_points(split, scaler, label, keep=["data_split"]), scaler)
 

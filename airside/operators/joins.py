@@ -15,6 +15,8 @@ from airside.sources.workspace import materialize
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # Where the session names no limit. It exceeds Spark's default because sizes are measured here, not estimated.
 DEFAULT_BROADCAST_LIMIT = "64m"
+# Where the session has switched automatic broadcasts off. A few dozen carrier codes are not worth a shuffle.
+CAUTIOUS_BROADCAST_LIMIT = 1 << 20
 
 # A key is hot when it holds this share of the rows, so there are at most 200 hot keys.
 HOT_SHARE = 0.005
@@ -23,9 +25,11 @@ _SALTS_PER_PARTITION = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative if the session has switched broadcasts off."""
+    """The most bytes that may be broadcast."""
     setting = spark.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    if int(number) < 0:
+        return CAUTIOUS_BROADCAST_LIMIT
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 

@@ -145,6 +145,7 @@ class NeighbourIndex:
             limit = sizes.largest if levels else sizes.target
             crowded = members.groupBy("cell").count().where(F.col("count") > limit)
             crowding = crowded.agg(F.count("*"), F.sum("count")).first()
+            # Crowding that a whole level leaves unchanged comes from points too close to tell apart.
             if not crowding[0] or crowding == previous:
                 return cls(members.drop("gap"), levels, max_k, sizes)
             level = _divide(members, crowded, sizes)
@@ -214,5 +215,5 @@ class NeighbourIndex:
 def vote(neighbours: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Per query, the commonest label of its neighbours as ``prediction``, the lowest on a tie, and its ``votes``."""
     tally = neighbours.groupBy(*keys, "label").agg(F.count("*").cast("int").alias("votes"))
-    winner = F.max_by("label", F.struct("votes", -F.col("label")))
+    winner = F.max_by("label", F.shiftleft(F.col("votes").cast("long"), 32) - F.col("label"))
     return tally.groupBy(*keys).agg(winner.alias("prediction"), F.max("votes").alias("votes"))

@@ -31,6 +31,7 @@ def monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         for delay in ("arr", "weather")
         for name, aggregate in (("mean", F.avg), ("median", F.median))
     }
+    # A month holds at most 31 rows per year, so its exact medians are cheap.
     months = days.groupBy(F.month("fl_date").alias("month")).agg(
         F.count("*").alias("n_days"), *[measure.alias(f"{name}_delay") for name, measure in measures.items()]
     )

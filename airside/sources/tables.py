@@ -1,6 +1,7 @@
 """Read the airline tables under their declared schemas."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -54,9 +55,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Answer Spark SQL that names any of ``SQL_TABLES``."""
+    """Answer Spark SQL over any of ``SQL_TABLES``. Only those that it mentions need to exist."""
     for name in SQL_TABLES:
-        if name in sql.lower():
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(sql)
 

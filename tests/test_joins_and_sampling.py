@@ -38,7 +38,7 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_hot_and_null_keys(spark, se
     assert max(Counter(row[0] for row in shuffled.select(F.spark_partition_id(), "name").collect()).values()) < 9000 / 6
 
 
-@pytest.mark.parametrize(("text", "limit"), [("-1", -1), ("2048b", 2048), ("10MB", 10 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(("text", "limit"), [("-1", 1 << 20), ("2048b", 2048), ("10MB", 10 << 20), ("1g", 1 << 30)])
 def test_the_sessions_broadcast_limit_replaces_the_default(spark, setting, text, limit):
     assert broadcast_limit(spark) == 64 << 20
 

@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 
 from airside.ml.features import DELAY_FEATURES
+from airside.ml.regressors import BoostedTrees, RegressionSet
 from airside.plans.equivalent_sql import equivalent_sql
 from airside.plans.models import delay
 from tests import brute_force
-from tests.support import by_flight, run_duckdb, started
+from tests.support import by_flight, points, rows_of, run_duckdb, started
 
 pytestmark = pytest.mark.models
 
@@ -89,6 +90,16 @@ def test_tree_ensembles_keep_up_with_least_squares_on_the_holdout(runs, features
     assert ensemble_score > brute_force.r_squared(labels[test], linear) - 0.02
 
 
+@pytest.mark.parametrize(("rate", "expected"), [(1.0, [0, 2, 10, 12]), (0.1, [0.9, 1.1, 10.9, 11.1])])
+def test_a_boosting_stage_adds_the_stated_share_of_the_residuals(spark, rate, expected):
+    corners = points(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], labels=[0, 2, 10, 12])
+    training = RegressionSet(corners, size=4, label_mean=6.0, label_deviation=26**0.5, varying=[0, 1])
+
+    model = BoostedTrees(stages=2, depth=1, rate=rate).fit(training, seed=1)
+
+    assert [minutes for _, minutes in rows_of(model.predict(corners), "id", "prediction")] == pytest.approx(expected)
+
+
 def test_having_no_cause_is_the_most_important_feature(runs):
     ranking = runs["feature_importance"].result().toPandas().sort_values("importance_rank").set_index("feature")
 
