@@ -66,10 +66,11 @@ def _keep_first(rows: DataFrame, k: int, group: Sequence[Column | str], order: S
 
 
 def _in_batches(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Split the visitors of each busy cell into batches, and give every ``batch`` the cell's residents."""
+    """Split each cell's visitors into batches, and give every ``batch`` the cell's residents.
+
+    The residents of cells without visitors drop out here, before they are shuffled.
+    """
     demand = visitors.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("batches"))
-    if demand.where(F.col("batches") > 1).isEmpty():
-        return visitors.withColumn("batch", F.lit(0)), residents.withColumn("batch", F.lit(0))
     batches = Lookup.of(demand, ["cell"])
     own_batch = random_below(F.col("batches"), "batch", 0, "id")
     every_batch = F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
@@ -85,7 +86,7 @@ def _visit(
     """Run a task on the visitors and residents of each visited cell."""
 
     def run(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        return task(visiting.drop_columns("batch"), resident) if visiting.num_rows else pa.table({})
+        return task(visiting.drop_columns("batch"), resident)
 
     # Renaming the columns to themselves lets Spark tell the sides apart when a table is searched for itself.
     left, right = (side.toDF(*side.columns) for side in _in_batches(visitors, residents, sizes.visitors))

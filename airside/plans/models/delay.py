@@ -88,8 +88,9 @@ def boosted_delay(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEE
 
 def feature_importance(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the features by their share of the squared error that the boosted trees remove."""
-    _, model = _fit_on_all(spark, data_dir, regressors.BoostedTrees(), seed)
-    ranked = sorted(model.importances(DELAY_FEATURES).items(), key=lambda item: (-item[1], item[0]))
+    boosting = regressors.BoostedTrees()
+    _, model = _fit_on_all(spark, data_dir, boosting, seed)
+    ranked = sorted(boosting.importances(spark, model, DELAY_FEATURES).items(), key=lambda item: (-item[1], item[0]))
     rows = [(name, share, rank) for rank, (name, share) in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
