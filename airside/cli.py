@@ -47,6 +47,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         nargs="*" if get_origin(option.annotation) is Sequence else None,
         required=required,
         default=None if required else option.default,
+        help="default: %(default)s" if isinstance(option.default, int | float | tuple) else None,
     )
 
 
