@@ -11,6 +11,7 @@ ship_with_tasks(__name__)
 TIE_DECIMALS = 9
 
 _LLOYD_STEPS = 10
+_BOUNDING_CENTRES = 8
 _QUERIES_PER_PRODUCT = 128
 _BOUND_GROUPS = 64
 
@@ -56,12 +57,16 @@ def find_centres(sample: np.ndarray, count: int) -> np.ndarray:
 def distances_to_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A lower bound on the distance from every point to anything that is nearest to each centre.
 
-    Such things lie beyond the plane halfway between that centre and the point's own nearest centre.
+    Such things lie beyond the plane halfway between that centre and any other. The planes of the
+    centres nearest to the point give the best bounds.
     """
-    to_centres = squared_distances(points, centres)
-    beyond_own = (1 - 1e-9) * to_centres - to_centres.min(axis=1, keepdims=True)
-    apart = np.sqrt(squared_distances(centres, centres))[to_centres.argmin(axis=1)]
-    return np.divide(np.maximum(beyond_own, 0.0), 2 * apart, out=np.zeros_like(apart), where=apart > 0)
+    to_centres, between = squared_distances(points, centres), np.sqrt(squared_distances(centres, centres))
+    bounds = np.zeros_like(to_centres)
+    for near in np.argsort(to_centres, axis=1)[:, :_BOUNDING_CENTRES].T:
+        farther = (1 - 1e-9) * to_centres - np.take_along_axis(to_centres, near[:, None], axis=1)
+        to_plane = np.divide(farther, 2 * between[near], out=np.zeros_like(bounds), where=between[near] > 0)
+        bounds = np.maximum(bounds, to_plane)
+    return bounds
 
 
 def _shortlist(queries: np.ndarray, members: np.ndarray, k: int, reach: np.ndarray) -> np.ndarray:
