@@ -5,6 +5,7 @@ or scheduled flights that already carry their scheduled hours and rolling statis
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,7 @@ from airside.operators.outliers import fit_delay_rule
 from airside.operators.rolling import (
     ROLLING_FEATURES,
     TAXI_IN,
+    daily_history,
     stored_history,
     with_features_as_of,
     with_rolling_features,
@@ -97,12 +99,12 @@ class ClassifierEncoder:
         fills = {"crs_elapsed_time": self.mean_elapsed_time, **dict.fromkeys(ROLLING_FEATURES, 0.0)}
         return coded.withColumns({name: F.expr(f"coalesce({name}, {fill!r}D)") for name, fill in fills.items()})
 
-    def cancellation_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
+    def cancellation_table(self, rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Complete flights, labelled by ``cancelled``, with any further columns to ``keep``."""
         examples = rolled.where(F.col("cancelled").isin(0, 1)).where(all_known(*REQUIRED_COLUMNS))
         return self.encode(examples).select("flight_id", *CLASSIFIER_FEATURES, *keep, "cancelled")
 
-    def cause_table(self, rolled: DataFrame, *keep: str) -> DataFrame:
+    def cause_table(self, rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Complete flights, labelled by ``delay_type``, with any further columns to ``keep``."""
         examples = rolled.where(all_known(*REQUIRED_COLUMNS, "crs_elapsed_time"))
         label = dominant_cause().alias("delay_type")
@@ -137,27 +139,25 @@ class DelayEncoder:
         return rolled if self.mean_taxi_in is None else rolled.fillna(self.mean_taxi_in, TAXI_IN.features)
 
 
-def _roll_and_fit[E](flights: DataFrame, encoder: type[E]) -> tuple[DataFrame, E]:
-    rolled, fitted = run_together(
-        flights.sparkSession, [partial(with_rolling_features, flights), partial(encoder.fit, flights)]
-    )
+def _roll_and_fit[E](flights: DataFrame, encoder: type[E], sheet: DataFrame | None = None) -> tuple[DataFrame, E]:
+    def roll() -> DataFrame:
+        rows = flights if sheet is None else attach_weather(flights, sheet)
+        return with_rolling_features(rows, history=daily_history(flights))
+
+    rolled, fitted = run_together(flights.sparkSession, [roll, partial(encoder.fit, flights)])
     return rolled, fitted
 
 
 def cancellation_examples(flights: DataFrame, weather_sheet: DataFrame | None = None) -> DataFrame:
     """The training table for cancellations, with the weather at both ends if a sheet is given."""
-    rolled, encoder = _roll_and_fit(flights, ClassifierEncoder)
-    if weather_sheet is None:
-        return encoder.cancellation_table(rolled)
-    return encoder.cancellation_table(attach_weather(rolled, weather_sheet), *WEATHER_FEATURES)
+    rolled, encoder = _roll_and_fit(flights, ClassifierEncoder, weather_sheet)
+    return encoder.cancellation_table(rolled, keep=() if weather_sheet is None else WEATHER_FEATURES)
 
 
 def cause_examples(flights: DataFrame, weather_sheet: DataFrame | None = None) -> DataFrame:
     """The training table for delay causes, with the weather at both ends if a sheet is given."""
-    rolled, encoder = _roll_and_fit(flights, ClassifierEncoder)
-    if weather_sheet is None:
-        return encoder.cause_table(rolled)
-    return encoder.cause_table(attach_weather(rolled, weather_sheet), *WEATHER_FEATURES)
+    rolled, encoder = _roll_and_fit(flights, ClassifierEncoder, weather_sheet)
+    return encoder.cause_table(rolled, keep=() if weather_sheet is None else WEATHER_FEATURES)
 
 
 def delay_examples(flights: DataFrame) -> DataFrame:
@@ -196,6 +196,6 @@ class FeatureSpace:
 
         (rolled, scheduled), encoder = run_together(spark, [roll_both, partial(ClassifierEncoder.fit, flights)])
         cause = F.when(F.isnotnull("crs_elapsed_time"), dominant_cause())
-        history = materialize(encoder.cancellation_table(rolled.withColumn("delay_type", cause), "delay_type"))
+        history = materialize(encoder.cancellation_table(rolled.withColumn("delay_type", cause), keep=["delay_type"]))
         scoring = encoder.encode(scheduled).select("flight_id", *CLASSIFIER_FEATURES)
         return cls(history, scoring.where(F.lit(not history.isEmpty())), Scaler.fit(history, CLASSIFIER_FEATURES))
