@@ -1,6 +1,7 @@
 SELECT op_unique_carrier, month(fl_date)::INT AS month,
-       coalesce(sum(COLUMNS(['flights'])), 0)::BIGINT,
-       coalesce(sum(COLUMNS(['cancelled', 'diverted'])), 0)::BIGINT,
+       coalesce(sum(f.flights), 0)::BIGINT AS flights,
+       coalesce(sum(cancelled), 0)::BIGINT AS cancelled,
+       coalesce(sum(diverted), 0)::BIGINT AS diverted,
        coalesce(sum(distance), 0) AS distance,
        coalesce(sum(air_time), 0) AS air_time,
        coalesce(sum(crs_elapsed_time), 0) AS crs_elapsed_time,
@@ -13,6 +14,6 @@ SELECT op_unique_carrier, month(fl_date)::INT AS month,
        coalesce(sum(nas_delay), 0) AS nas_delay,
        coalesce(sum(security_delay), 0) AS security_delay,
        coalesce(sum(late_aircraft_delay), 0) AS late_aircraft_delay
-FROM flights
+FROM flights f
 WHERE op_unique_carrier IS NOT NULL AND fl_date IS NOT NULL
 GROUP BY ALL
