@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.aggregates import total
+from airside.functions.distributions import SIGNIFICANCE_LEVEL
 from airside.functions.operations import WEATHER_KINDS
 from airside.operators.frequencies import Frequencies
 from airside.operators.mean_tests import one_way_anova, pairwise_t_tests
@@ -64,6 +65,13 @@ def weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.join(shapiro_w, "weather_code", "left")
 
 
+def weather_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide by the Shapiro-Wilk test whether the middle half of each kind of weather's delays is normal."""
+    delays = Frequencies.of(_with_origin_weather(spark, data_dir), "arr_delay", ["weather_code"])
+    tests = shapiro_wilk(delays.with_summary("q1", "q3").where(in_middle_half(F.col("value"))))
+    return tests.withColumn("is_normal", F.col("p_value") >= SIGNIFICANCE_LEVEL)
+
+
 def weather_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each month's typical arrival delays, with one column per kind of weather.
 
