@@ -18,24 +18,31 @@ import numpy as np
 from airside.llm.ragged import bounds_of, ranges, row_sums
 
 # Windows in one batch: few enough that its arrays stay in the processor's cache.
-BATCH = 128
+BATCH = 256
+# The groups of preceding subwords that classes are told apart by; a power of two.
+GROUPS = 64
+_CLUSTERING_PASSES = 10
+_UNSEEN_COUNT = 0.1
 # Scores and logits are held within this distance of 0, which keeps single-precision softmax finite.
 _LIMIT = 30.0
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of the network. A token is predicted from ``window - stride + 1`` to ``window`` tokens."""
+    """The sizes of the network. A token is predicted from ``window - stride + 1`` to ``window`` tokens.
+
+    The default costs about a microsecond per token. Larger shapes predict better, above all with more classes.
+    """
 
     window: int = 16
     stride: int = 12
-    width: int = 16
-    hidden: int = 32
-    classes: int = 32
+    width: int = 8
+    hidden: int = 16
+    classes: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window or self.classes < 3:
-            raise ValueError("stride must be from 1 to window, and there must be at least three classes")
+        if not 0 < self.stride <= self.window or self.width % 2:
+            raise ValueError("stride must be from 1 to window, and width must be even")
 
     def dense_layout(self) -> dict[str, tuple[int, ...]]:
         """All parameters but the embeddings.
@@ -63,22 +70,39 @@ class Lexicon:
     boundary: int
 
     @classmethod
-    def of(cls, counts: np.ndarray, opens_word: np.ndarray, boundary: int, n_classes: int) -> "Lexicon":
-        """Class 0 is the boundary. Subwords that open a word and the others are each binned by frequency."""
-        counts, classes = counts + 0.1, np.zeros(len(counts), np.int64)
-        is_text = np.arange(len(counts)) != boundary
-        halves = np.array_split(np.arange(1, n_classes), 2)
-        for kind, bins in zip([opens_word & is_text, ~opens_word & is_text], halves):
-            members = np.flatnonzero(kind)
-            members = members[np.argsort(-counts[members], kind="stable")]
-            for taken, number in enumerate(bins):
-                through = np.cumsum(counts[members])
-                size = np.searchsorted(through - counts[members] / 2, through[-1:].sum() / (len(bins) - taken))
-                classes[members[: max(size, 1)]], members = number, members[max(size, 1) :]
+    def of(cls, successions: np.ndarray, boundary: int, n_classes: int) -> "Lexicon":
+        """Put subwords that follow alike ones into one class, given the corpus's :func:`count_successions`.
+
+        That is k-means under relative entropy, each class starting from the subword that the others fit worst.
+        The more a class says about its context, the more of the text the network can predict through it.
+        """
+        counts = successions.sum(axis=1)
+
+        def log_likelihoods(profiles: np.ndarray) -> np.ndarray:
+            profiles = profiles + 1e-4 * profiles.sum(axis=1, keepdims=True) + 1e-9
+            return successions @ np.log(profiles / profiles.sum(axis=1, keepdims=True)).T
+
+        on_its_own = (successions * np.log(np.maximum(successions, 1) / np.maximum(counts, 1)[:, None])).sum(axis=1)
+        profiles = successions.sum(axis=0, keepdims=True)
+        while len(profiles) < n_classes:
+            profiles = np.vstack([profiles, successions[np.argmax(on_its_own - log_likelihoods(profiles).max(axis=1))]])
+        for _ in range(_CLUSTERING_PASSES):
+            classes = log_likelihoods(profiles).argmax(axis=1)
+            profiles = np.eye(n_classes)[classes].T @ successions
+        counts += _UNSEEN_COUNT
         log_shares = np.log(counts / np.bincount(classes, counts)[classes])
         return cls(counts, classes, log_shares.astype(np.float32), boundary)
 
 
+def count_successions(texts: Iterable[tuple[np.ndarray, np.ndarray]], n_ids: int, boundary: int) -> np.ndarray:
+    """How often each subword, or the end of a text, follows one of each group. Groups are remainders of the id."""
+    counts = np.zeros(n_ids * GROUPS, np.int64)
+    for ids, bounds in texts:
+        tape = np.insert(ids.astype(np.int64), bounds, boundary)
+        np.add.at(counts, tape[1:] * GROUPS + (tape[:-1] & GROUPS - 1), 1)
+    return counts.reshape(n_ids, GROUPS)
+
+
 @dataclass(frozen=True)
 class Windows:
     """Rows of ``window + 1`` tokens, whose last ``stride`` are the targets. ``real`` is false for padding."""
@@ -93,7 +117,7 @@ class Windows:
         n_ids, context = np.diff(bounds), shape.window - shape.stride + 1
         n_windows = n_ids // shape.stride + 1
         starts = bounds_of(context + n_windows * shape.stride)
-        tape = np.full(starts[-1] + shape.window + 1, boundary, np.int32)
+        tape = np.full(starts[-1] + shape.window + 1, boundary, np.intp)
         tape[ranges(starts[:-1] + context, n_ids)] = ids
         first = ranges(starts[:-1], n_windows, shape.stride)
         targets_left = np.repeat(starts[:-1] + n_ids + 1, n_windows) - first
@@ -101,10 +125,19 @@ class Windows:
         tokens = np.lib.stride_tricks.sliding_window_view(tape, shape.window + 1)[first]
         return cls(tokens, np.arange(shape.stride) < targets_left[:, None], bounds_of(n_windows))
 
-    def batches(self, order: np.ndarray | slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def batches(self, order: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The tokens and the ``real`` marks of ``BATCH`` windows at a time."""
-        n_batches = len(self.tokens) // BATCH
-        return zip(*(rows[order].reshape(n_batches, BATCH, -1) for rows in (self.tokens, self.real)))
+        ordered = (rows if order is None else rows.take(order, axis=0) for rows in (self.tokens, self.real))
+        return zip(*(rows.reshape(-1, BATCH, rows.shape[1]) for rows in ordered))
+
+
+def _exponentiate(values: np.ndarray) -> None:
+    np.exp(values.clip(-_LIMIT, _LIMIT, out=values), out=values)
+
+
+def _row_totals(values: np.ndarray, times: int) -> np.ndarray:
+    """Each row's sum, several times over. For rows this short, a product is faster than a broadcast sum."""
+    return values @ np.ones((values.shape[1], times), values.dtype)
 
 
 class Network:
@@ -117,7 +150,6 @@ class Network:
         self.dense = {name: part.reshape(size) for (name, size), part in zip(layout.items(), parts)}
         self.embeddings = embeddings.reshape(-1, shape.width)
         self._visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, dtype=parameters.dtype)
-        self._ones = np.ones((shape.window, shape.window), parameters.dtype)
 
     @classmethod
     def untrained(cls, shape: Shape, lexicon: Lexicon, seed: int) -> "Network":
@@ -140,26 +172,27 @@ class Network:
         queries = (latest @ dense["match"]).reshape(len(tokens), shape.stride, -1)
         attention = queries @ seen.mT
         attention += dense["position"]
-        np.exp(attention.clip(-_LIMIT, _LIMIT, out=attention), out=attention)
+        _exponentiate(attention)
         attention *= self._visible
-        attention /= self._row_totals(attention)
+        totals = _row_totals(attention.reshape(-1, shape.window), shape.width)
         context = (attention @ seen).reshape(-1, shape.width)
+        context /= totals
         hidden = latest @ dense["from_token"]
         hidden += context @ dense["from_context"]
         np.maximum(hidden, 0, out=hidden)
         odds = dense["output"] @ hidden.T
         odds += dense["prior"]
-        np.exp(odds.clip(-_LIMIT, _LIMIT, out=odds), out=odds)
-        return odds, seen, latest, queries, attention, context, hidden
+        _exponentiate(odds)
+        return odds, seen, latest, queries, attention, totals, context, hidden
 
-    def _row_totals(self, values: np.ndarray) -> np.ndarray:
-        """Each row's sum in all its places. For rows this short, a product is faster than a broadcast sum."""
-        return (values.reshape(-1, self.shape.window) @ self._ones).reshape(values.shape)
+    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where the odds of each target's own class lie in the flattened odds."""
+        return self.lexicon.classes.take(targets) * len(targets) + np.arange(len(targets))
 
     def target_log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The natural log probability of each target of some windows."""
         odds, targets = self._forward(tokens)[0], tokens[:, -self.shape.stride :].ravel()
-        of_class = odds[self.lexicon.classes.take(targets), np.arange(len(targets))] / odds.sum(axis=0)
+        of_class = odds.take(self._class_cells(targets)) / odds.sum(axis=0)
         return (np.log(of_class) + self.lexicon.log_shares.take(targets)).reshape(len(tokens), -1)
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -172,18 +205,20 @@ class Network:
     def gradients(self, tokens: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed negative log probability: for the dense parameters, and for each embedding looked up."""
         shape, dense = self.shape, self.dense
-        d_logits, seen, latest, queries, attention, context, hidden = self._forward(tokens)
-        wanted, real = self.lexicon.classes.take(tokens[:, -shape.stride :].ravel()), real.ravel()
+        d_logits, seen, latest, queries, attention, totals, context, hidden = self._forward(tokens)
+        real = real.ravel().astype(d_logits.dtype)
         d_logits *= real / d_logits.sum(axis=0)
-        d_logits.ravel()[wanted * len(wanted) + np.arange(len(wanted))] -= real
+        np.subtract.at(d_logits.ravel(), self._class_cells(tokens[:, -shape.stride :].ravel()), real)
         d_hidden = d_logits.T @ dense["output"]
         d_hidden *= hidden > 0
-        d_context = (d_hidden @ dense["from_context"].T).reshape(queries.shape)
-        d_scores = d_context @ seen.mT
-        d_scores -= self._row_totals(d_scores * attention)
+        d_mixed = d_hidden @ dense["from_context"].T
+        d_mixed /= totals
+        d_scores = d_mixed.reshape(queries.shape) @ seen.mT
+        d_scores -= _row_totals(d_mixed * context, shape.window).reshape(attention.shape)
         d_scores *= attention
         d_queries = (d_scores @ seen).reshape(latest.shape)
-        d_seen = np.concatenate([attention, d_scores], axis=1).mT @ np.concatenate([d_context, queries], axis=1)
+        d_seen = attention.mT @ d_mixed.reshape(queries.shape)
+        d_seen += d_scores.mT @ queries
         d_latest = d_hidden @ dense["from_token"].T + d_queries @ dense["match"].T
         d_seen[:, -shape.stride :] += d_latest.reshape(queries.shape)
         d_dense = {
@@ -207,7 +242,9 @@ class Network:
         per_batch = self.lexicon.counts / self.lexicon.counts.sum() * BATCH * self.shape.stride
         step_sizes = (-0.1 * pace / (1 + per_batch / 4)).astype(np.float32)
         step_sizes = np.repeat(step_sizes[:, None], self.shape.width, axis=1)
-        cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
+        # Adding at scattered places costs by the element, so two numbers are added as one complex number.
+        pairs = self.embeddings.view(np.complex64)
+        cells = np.arange(pairs.size).reshape(pairs.shape)
         random = np.random.default_rng(seed)
         for ids, bounds in texts:
             windows = Windows.of(ids, bounds, self.shape, self.lexicon.boundary)
@@ -217,8 +254,8 @@ class Network:
                 steps += 1
                 mean += 0.1 * (d_dense - mean)
                 square += 0.01 * (d_dense**2 - square)
-                dense -= 0.02 * pace * mean / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
-                inputs = tokens[:, :-1].astype(np.intp)
+                dense -= 0.01 * pace * mean / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+                inputs = tokens[:, :-1].copy()
                 d_seen *= step_sizes.take(inputs, axis=0)
-                np.add.at(self.embeddings.ravel(), cells.take(inputs, axis=0).ravel(), d_seen.ravel())
+                np.add.at(pairs.ravel(), cells.take(inputs, axis=0).ravel(), d_seen.view(np.complex64).ravel())
         return n_tokens

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from airside.llm.ragged import from_bytes, to_bytes
 
 PARTS = "start long, weight double, numbers binary"
-_PART_SIZE = 2048
+_PART_SIZE = 4096
 
 
 def as_parts(numbers: np.ndarray, weight: float = 1.0) -> pa.RecordBatch:

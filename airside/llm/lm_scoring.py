@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.randomness import DEFAULT_SEED, random_below
-from airside.llm.attention import Lexicon, Network, Shape
+from airside.llm.attention import GROUPS, Lexicon, Network, Shape, count_successions
 from airside.llm.averaging import PARTS, as_parts, weighted_mean, weighted_sum
 from airside.llm.corpus_counts import Items, map_with_counts
-from airside.llm.normaliser import SPACE_MARK
 from airside.llm.pieces import PieceModel
 from airside.llm.ragged import bounds_of, from_bytes, in_slices, ranges, row_sums, to_bytes
 from airside.llm.scratch import Scratch
@@ -38,6 +37,10 @@ def _id_type(pieces: PieceModel) -> np.dtype:
     return np.min_scalar_type(len(pieces.widths))
 
 
+def _unpacked(pieces: PieceModel, columns: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (from_bytes(packed, _id_type(pieces)) for packed in in_slices(columns))
+
+
 def subword_ids(pieces: PieceModel, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and bounds of texts, read as their words with a space before each. A distinct word is encoded once."""
     entry = pa.array(hashes).dictionary_encode().indices.to_numpy()
@@ -50,8 +53,8 @@ def subword_ids(pieces: PieceModel, words: Words, hashes: np.ndarray) -> tuple[n
     runs = [run.tobytes() for run in np.split(spelled, places[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])]
     ids = np.concatenate(pieces.processor(normalising=False).encode_as_numpy(runs, num_threads=1))
 
-    characters_before = bounds_of(np.where(pieces.continues, 0, pieces.widths).take(ids))[:-1] - pieces.continues.take(ids)
-    cuts = np.searchsorted(characters_before, bounds_of(spelled & 0xC0 != 0x80)[places])
+    first_character = bounds_of((pieces.widths * ~pieces.continues).take(ids))[:-1] - pieces.continues.take(ids)
+    cuts = np.searchsorted(first_character, bounds_of(spelled & 0xC0 != 0x80)[places])
     n_ids = np.diff(cuts).take(entry)
     return ids.astype(_id_type(pieces)).take(ranges(cuts.take(entry), n_ids)), bounds_of(n_ids)[words.bounds]
 
@@ -68,15 +71,12 @@ class LanguageModel:
     def _network(self) -> Network:
         return Network(self.shape, self.lexicon, self.parameters.copy())
 
-    def _unpacked(self, columns: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return (from_bytes(packed, _id_type(self.pieces)) for packed in in_slices(columns))
-
     def after_training(self, subwords: DataFrame, pace: float, seed: int) -> "LanguageModel":
         """The model after one sweep over a column of packed ids."""
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network = self._network()
-            if n_tokens := network.train(self._unpacked(batch[0] for batch in batches), pace, seed):
+            if n_tokens := network.train(_unpacked(self.pieces, (batch[0] for batch in batches)), pace, seed):
                 yield as_parts(network.parameters - self.parameters, n_tokens)
 
         change = weighted_mean(subwords.mapInArrow(learn, PARTS), len(self.parameters))
@@ -87,28 +87,23 @@ class LanguageModel:
 
         def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network = self._network()
-            return (pa.array(network.log10_probabilities(ids, bounds)) for ids, bounds in self._unpacked(columns))
+            for ids, bounds in _unpacked(self.pieces, columns):
+                yield pa.array(network.log10_probabilities(ids, bounds))
 
         return F.arrow_udf(score, "double")(subwords)
 
 
 def fit_language_model(training: DataFrame, pieces: PieceModel, shape: Shape, sweeps: int, seed: int) -> LanguageModel:
-    """Train on all rows of packed ``subwords``, each in the ``sweep`` that it names."""
-    processor, size = pieces.processor(), len(pieces.widths)
-    boundary, id_type = processor.eos_id(), _id_type(pieces)
+    """Train on all rows of ``n_subwords`` packed ``subwords``, each in the ``sweep`` that it names."""
+    n_ids, boundary = len(pieces.widths), pieces.processor().eos_id()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size)
-        for packed in in_slices(batch[0] for batch in batches):
-            counts += np.bincount(from_bytes(packed, id_type)[0], minlength=size)
-            counts[boundary] += len(packed)
-        yield as_parts(counts)
-
-    counts, _ = weighted_sum(training.select("subwords").mapInArrow(count, PARTS), size)
-    opens_word = np.array([piece.startswith(SPACE_MARK) for piece in processor.id_to_piece(list(range(size)))])
-    lexicon = Lexicon.of(counts, opens_word, boundary, shape.classes)
+        yield as_parts(count_successions(_unpacked(pieces, (batch[0] for batch in batches)), n_ids, boundary))
+
+    n_tasks = math.ceil((training.agg(F.sum("n_subwords")).first()[0] or 1) / sweeps / _MIN_TASK_TOKENS)
+    counted = training.select("subwords").coalesce(n_tasks).mapInArrow(count, PARTS)
+    lexicon = Lexicon.of(weighted_sum(counted, n_ids * GROUPS)[0].reshape(n_ids, GROUPS), boundary, shape.classes)
     model = LanguageModel(pieces, shape, lexicon, Network.untrained(shape, lexicon, seed).parameters)
-    n_tasks = max(math.ceil(counts.sum() / sweeps / _MIN_TASK_TOKENS), 1)
     for sweep in range(sweeps):
         part = training.where(F.col("sweep") == sweep).select("subwords").coalesce(n_tasks)
         model = model.after_training(part, pace=1 - sweep / sweeps, seed=seed + sweep)
