@@ -7,6 +7,9 @@ import numpy as np
 
 SPACE_MARK = "▁"
 
+# By the byte at which a rule fits: where it ends, and its replacement.
+Rules = dict[int, tuple[int, str]]
+
 
 @dataclass(frozen=True)
 class CharacterMap:
@@ -20,8 +23,8 @@ class CharacterMap:
         n_bytes = int.from_bytes(compiled[:4], "little")
         return cls(np.frombuffer(compiled, "<u4", n_bytes // 4, 4).astype(np.int64), compiled[4 + n_bytes :])
 
-    def longest_rules(self, text: bytes, starts: np.ndarray) -> dict[int, tuple[int, str]]:
-        """By start, the end and replacement of the longest rule that fits there. All starts walk the trie at once."""
+    def longest_rules(self, text: bytes, starts: np.ndarray) -> Rules:
+        """The longest rule that fits at each start. All starts walk the trie at once."""
 
         def children(unit: np.ndarray) -> np.ndarray:
             return (unit >> 10) << ((unit & 0x200) >> 6)
@@ -55,37 +58,57 @@ class Normaliser:
         """The normal form, and for each of its characters and its end the offset in the UTF-8 of ``text``."""
         data = text.encode()
         source = np.flatnonzero(np.frombuffer(data + b"\0", np.uint8) & 0xC0 != 0x80)
-        if self.character_map:
-            text, source = self._rewrite(data, source)
-        has_content = bool(text.strip(" ") if self.squeeze_spaces else data)
+        rules = self._rules(data, source[:-1])
+        start = _after_leading_spaces(data, rules) if self.squeeze_spaces else 0
+        if start == len(data):
+            return "", source[-1:]
+        if rules:
+            text, source = _rewrite(data, source, rules)
         if self.squeeze_spaces:
             text, source = _squeeze_spaces(text, source)
-        if not (self.add_space and has_content):
-            return text, source
-        if self.space_follows:
-            return text + " ", np.concatenate([source, source[-1:]])
-        return " " + text, np.concatenate([source[:1], source])
-
-    def _rewrite(self, data: bytes, source: np.ndarray) -> tuple[str, np.ndarray]:
-        """From left to right, replace the longest prefix that has a rule. All it yields points to its start."""
-        rules = self.character_map.longest_rules(data, source[:-1])
+        if self.add_space and not self.space_follows:
+            text, source = " " + text, np.concatenate([[start], source])
+        if self.squeeze_spaces:
+            text = text.rstrip(" " + SPACE_MARK)
+            source = source[: len(text) + 1]
+        if self.add_space and self.space_follows:
+            text, source = text + " ", np.concatenate([source, source[-1:]])
+        return text, source
+
+    def _rules(self, data: bytes, starts: np.ndarray) -> Rules:
+        if not self.character_map:
+            return {}
+        rules = self.character_map.longest_rules(data, starts)
         if self.verbatim:
             pattern = b"(?=(%s))" % b"|".join(map(re.escape, sorted(self.verbatim, key=len, reverse=True)))
             rules |= {match.start(): (match.end(1), match[1].decode()) for match in re.finditer(pattern, data)}
-        parts, done = [], 0
-        yields = np.bincount(source)
-        for start, (end, replacement) in sorted(rules.items()):
-            if start >= done:
-                parts += [data[done:start].decode(), replacement]
-                yields[start:end] = 0
-                yields[start], done = len(replacement), end
-        return "".join([*parts, data[done:].decode()]), np.repeat(source, yields[source])
+        return rules
+
+
+def _after_leading_spaces(data: bytes, rules: Rules) -> int:
+    start = 0
+    while start < len(data):
+        end, replacement = rules.get(start, (start + 1, chr(data[start])))
+        if replacement != " ":
+            break
+        start = end
+    return start
+
+
+def _rewrite(data: bytes, source: np.ndarray, rules: Rules) -> tuple[str, np.ndarray]:
+    """From left to right, replace the longest prefix that has a rule. All that it yields points to its start."""
+    parts, done, yields = [], 0, np.bincount(source)
+    for start, (end, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [data[done:start].decode(), replacement]
+            yields[start:end] = 0
+            yields[start], done = len(replacement), end
+    return "".join([*parts, data[done:].decode()]), np.repeat(source, yields[source])
 
 
 def _squeeze_spaces(text: str, source: np.ndarray) -> tuple[str, np.ndarray]:
-    """Drop leading and trailing spaces, and all but the first of a run."""
+    """Drop leading spaces, and all but the first of a later run."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     is_space = points == ord(" ")
     stays = ~(is_space & np.concatenate([[True], is_space])[:-1])
-    squeezed = points[stays].tobytes().decode("utf-32-le").rstrip(" " + SPACE_MARK)
-    return squeezed, source[np.append(stays, True)][: len(squeezed) + 1]
+    return points[stays].tobytes().decode("utf-32-le"), source[np.append(stays, True)]

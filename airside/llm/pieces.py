@@ -54,7 +54,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[at - size : at]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceModel:
     """A SentencePiece model. It travels with the tasks, so executors need no access to its file.
 
