@@ -9,6 +9,7 @@ SUBSPACE_WIDTH = 4
 _CODEWORDS = 256
 _MAX_SUBSPACES = 32
 _K_MEANS_PASSES = 8
+_HELD_OUT = 2048
 # The points per centre that k-means gets at least, and the rows that are measured against all centres at once.
 _POINTS_PER_CENTRE = 16
 _ROWS_AT_ONCE = 1024
@@ -60,17 +61,22 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float) -> "Quantiser":
-        """Learn from unit vectors in random order, probing enough to find ``recall`` of the pairs at ``cosine``."""
+        """Learn from unit vectors in random order, probing enough to find ``recall`` of the pairs at ``cosine``.
+
+        Probes are counted on vectors that did not shape the centres, since those that did are easier to find.
+        """
         sample = sample.astype(np.float32)
-        centres = _k_means(sample, max(min(n_lists, len(sample) // _POINTS_PER_CENTRE), 1))
-        few = sample[-2 * _POINTS_PER_CENTRE * _CODEWORDS :]
+        held_out, training = np.split(sample, [min(math.ceil(len(sample) / 4), _HELD_OUT)])
+        training = training if len(training) else held_out
+        centres = _k_means(training, max(min(n_lists, len(training) // _POINTS_PER_CENTRE), 1))
+        few = training[-2 * _POINTS_PER_CENTRE * _CODEWORDS :]
         residuals = few - centres[_nearest(few, centres)[:, 0]]
         quantiser = cls(centres, [_k_means(part, _CODEWORDS) for part in _subspaces(residuals)], len(centres))
-        return replace(quantiser, n_probes=quantiser._sufficient_probes(few[-2048:], cosine, recall))
+        return replace(quantiser, n_probes=quantiser._sufficient_probes(held_out, training, cosine, recall))
 
-    def _sufficient_probes(self, points: np.ndarray, cosine: float, recall: float) -> int:
+    def _sufficient_probes(self, points: np.ndarray, others: np.ndarray, cosine: float, recall: float) -> int:
         """Turn points towards other points until they are barely linked, and see how many probes reunite them."""
-        towards = np.roll(points, 1, axis=0)
+        towards = others[: len(points)]
         towards = towards - points * (points * towards).sum(axis=1, keepdims=True)
         towards /= np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), 1e-12)
         turned = cosine * points + math.sqrt(1 - cosine**2) * towards
