@@ -9,7 +9,7 @@ import pyarrow as pa
 from airside.operators.vector_blocks import (
     distances_to_cells,
     find_centres,
-    nearest_members,
+    nearest_members_in_reach,
     squared_distances,
     to_lists,
     to_matrix,
@@ -73,7 +73,7 @@ def search(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     query = member = np.empty(0, dtype=np.int64)
     distance = np.empty(0)
     if members.num_rows:
-        query, member, distance = nearest_members(
+        query, member, distance = nearest_members_in_reach(
             to_matrix(queries["vector"]),
             to_matrix(members["vector"]),
             members["id"].to_numpy(),

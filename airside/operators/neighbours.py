@@ -3,10 +3,11 @@
 Candidates are divided into cells around k-means centres, and any cell too large for a task is divided
 again. Queries are routed to cells and meet the members in a shuffle by cell:
 
-* The approximate search visits a fixed number of cells per query, so its cost grows with the number of
+* The approximate search visits a bounded number of cells per query, so its cost grows with the number of
   queries rather than with queries times candidates.
-* The exact search first takes a bound on each query's k-th distance from its nearest cells, and then
-  visits every cell that the bound cannot rule out (Lu et al. 2012).
+* The exact search first searches each query's own cell, which bounds its k-th distance. It then visits the
+  other cells that this bound cannot rule out (Lu et al. 2012), and inside each only the groups of members
+  within reach. Its cells are large, so that a query is shipped once for many such groups.
 
 Points are rows of a unique ``id`` and a ``vector``; candidates also have an integer ``label``.
 """
@@ -29,10 +30,6 @@ from airside.operators.vector_blocks import TIE_DECIMALS
 from airside.sources.tables import read_settings, save_settings, save_table
 from airside.sources.workspace import materialize
 
-DEFAULT_PROBES = 8
-
-# Cells that the exact search visits to get its bound.
-_BOUND_PROBES = 3
 _SAMPLE_ROWS_PER_CENTRE = 32
 
 type CellTask = Callable[[pa.Table, pa.Table], pa.Table]
@@ -53,6 +50,7 @@ class CellSizes:
 
 
 DEFAULT_SIZES = CellSizes()
+EXACT_SIZES = CellSizes(target=16_384, largest=131_072, visitors=4096)
 
 
 def _at_root(points: DataFrame) -> DataFrame:
@@ -65,6 +63,10 @@ def _keep_first(rows: DataFrame, k: int, group: Sequence[Column | str], order: S
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
+    return _keep_first(matches, k, ["id"], [F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "neighbour_id"])
+
+
 def _in_batches(visitors: DataFrame, residents: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Split each cell's visitors into batches, and give every ``batch`` the cell's residents.
 
@@ -111,6 +113,12 @@ def _step_down(points: DataFrame, level: DataFrame, depth: int, route: CellTask,
     return materialize(routed).select(*carried, F.inline(F.arrays_zip("cells", "gaps")).alias("cell", "gap"))
 
 
+def _into_parts(points: DataFrame, dealt: Lookup, part: Column) -> DataFrame:
+    """Move the points of dealt cells into a ``part``, which must be null where ``parts`` is."""
+    placed = dealt.attach(points, spread_by="id").withColumn("part", part)
+    return placed.withColumn("cell", F.concat_ws("#", "cell", "part")).select(points.columns)
+
+
 def _divide(members: DataFrame, crowded: DataFrame, sizes: CellSizes) -> DataFrame:
     """The next level of centres, found in a bounded sample of each crowded cell."""
     parts = F.least(F.ceil(F.col("count") / sizes.target), F.lit(sizes.fanout))
@@ -126,12 +134,16 @@ def _divide(members: DataFrame, crowded: DataFrame, sizes: CellSizes) -> DataFra
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Candidates in cells, searchable for up to ``max_k`` neighbours, and the centres of each level."""
+    """Candidates in cells, searchable for up to ``max_k`` neighbours, and the centres of each level.
+
+    The members of a crowded cell that will not divide are dealt into parts by id. ``dealt`` lists such cells.
+    """
 
     members: DataFrame
     levels: Sequence[DataFrame]
     max_k: int
     sizes: CellSizes = DEFAULT_SIZES
+    dealt: Lookup | None = None
 
     @classmethod
     def build(cls, candidates: DataFrame, max_k: int, sizes: CellSizes = DEFAULT_SIZES) -> "NeighbourIndex":
@@ -146,27 +158,27 @@ class NeighbourIndex:
             limit = sizes.largest if levels else sizes.target
             crowded = members.groupBy("cell").count().where(F.col("count") > limit)
             crowding = crowded.agg(F.count("*"), F.sum("count")).first()
-            # Crowding that a whole level leaves unchanged comes from points too close to tell apart.
-            if not crowding[0] or crowding == previous:
+            if not crowding[0]:
                 return cls(members.drop("gap"), levels, max_k, sizes)
+            # Crowding that a whole level leaves unchanged comes from points too close to tell apart.
+            if crowding == previous:
+                parts = F.ceil(F.col("count") / sizes.target).alias("parts")
+                dealt = Lookup.of(crowded.select("cell", parts), ["cell"])
+                own_part = random_below(F.col("parts"), "part", 0, "id")
+                return cls(_into_parts(members.drop("gap"), dealt, own_part), levels, max_k, sizes, dealt)
             level = _divide(members, crowded, sizes)
             members = _step_down(members, level, len(levels), cell_tasks.route, sizes)
             levels, previous = [*levels, level], crowding
 
-    def approximate(self, queries: DataFrame, k: int, probes: int = DEFAULT_PROBES) -> DataFrame:
+    def approximate(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest members of the cells with the ``probes`` nearest centres.
 
         Returns ``id``, ``neighbour_id``, its ``label``, the true ``distance`` and a ``rank`` from 1. No
         cell is empty, so visiting at least ``k`` of them finds ``k`` neighbours if there are that many.
+        The default is :meth:`thorough_probes`.
         """
-        probes = max(probes, k)
-        route = partial(cell_tasks.route, probes=probes)
-        visits = _at_root(queries.select("id", "vector", F.lit(float("inf")).alias("reach")))
-        for depth, level in enumerate(self.levels):
-            visits = _step_down(visits, level, depth, route, self.sizes)
-            if depth:
-                visits = materialize(_keep_first(visits, probes, ["id"], ["gap", "cell"]).drop("rank"))
-        return self._search(visits, k)
+        visits = self._nearest_cells(queries, max(probes or self.thorough_probes(), k))
+        return _nearest(self._matches(visits, k), k)
 
     def thorough_probes(self) -> int:
         """Enough probes to find nearly all true neighbours. Finer and deeper cells need more."""
@@ -179,38 +191,56 @@ class NeighbourIndex:
         """
         if not self.levels:
             return self.approximate(queries, k)
-        queries = materialize(queries.select("id", "vector"))
-        bounds = self.approximate(queries, k, _BOUND_PROBES).where(F.col("rank") == k).select("id", "distance")
-        reach = F.coalesce(F.col("distance") * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS, F.lit(float("inf")))
-        visits = _at_root(queries.join(bounds, "id", "left").select("id", "vector", reach.alias("reach")))
+        homes = self._nearest_cells(queries, 1)
+        at_home = materialize(self._matches(homes, k))
+        bounds = at_home.groupBy("id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("bound"))
+        reach = F.coalesce(F.col("bound") * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS, "reach").alias("reach")
+        visits = _at_root(homes.join(bounds, "id", "left").select("id", "vector", reach, F.col("cell").alias("home")))
         route = partial(cell_tasks.route, extent=self._extent())
         for depth, level in enumerate(self.levels):
             visits = _step_down(visits, level, depth, route, self.sizes)
-        return self._search(visits, k)
+        return _nearest(at_home.unionByName(self._matches(visits.where("cell != home").drop("home"), k)), k)
+
+    def _nearest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
+        """One visit, of unlimited ``reach``, per query and each of its nearest cells."""
+        route = partial(cell_tasks.route, probes=probes)
+        visits = _at_root(queries.select("id", "vector", F.lit(float("inf")).alias("reach")))
+        for depth, level in enumerate(self.levels):
+            visits = _step_down(visits, level, depth, route, self.sizes)
+            if depth and probes > 1:
+                visits = materialize(_keep_first(visits, probes, ["id"], ["gap", "cell"]).drop("rank"))
+        return visits
 
     def _extent(self) -> np.ndarray:
         """The lowest and the highest corner of the members' bounding box."""
         ranges = self.members.select(F.posexplode("vector")).groupBy("pos").agg(F.min("col"), F.max("col"))
         return np.array(sorted(ranges.collect()))[:, 1:].T
 
-    def _search(self, visits: DataFrame, k: int) -> DataFrame:
+    def _matches(self, visits: DataFrame, k: int) -> DataFrame:
+        """For each visit, the ``k`` nearest members of its cell that lie within its reach."""
         if not 1 <= k <= self.max_k:
             raise ValueError(f"This index finds between 1 and {self.max_k} neighbours, not {k}")
-        matches = _visit(visits, self.members, partial(cell_tasks.search, k=k), cell_tasks.MATCHES, self.sizes)
-        return _keep_first(matches, k, ["id"], [F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "neighbour_id"])
+        if self.dealt:
+            visits = _into_parts(visits, self.dealt, F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return _visit(visits, self.members, partial(cell_tasks.search, k=k), cell_tasks.MATCHES, self.sizes)
 
     def save(self, folder: str) -> None:
         save_table(self.members, f"{folder}/members")
+        if self.dealt:
+            save_table(self.dealt.rows, f"{folder}/dealt")
         for depth, level in enumerate(self.levels):
             save_table(level, f"{folder}/level_{depth}")
-        settings = {"depth": len(self.levels), "max_k": self.max_k, "sizes": vars(self.sizes)}
+        layout = {"depth": len(self.levels), "dealt": bool(self.dealt)}
+        settings = {**layout, "max_k": self.max_k, "sizes": vars(self.sizes)}
         save_settings(self.members.sparkSession, settings, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
         settings = read_settings(spark, folder)
         levels = [spark.read.parquet(f"{folder}/level_{depth}") for depth in range(settings["depth"])]
-        return cls(spark.read.parquet(f"{folder}/members"), levels, settings["max_k"], CellSizes(**settings["sizes"]))
+        members = spark.read.parquet(f"{folder}/members")
+        dealt = Lookup.of(spark.read.parquet(f"{folder}/dealt"), ["cell"]) if settings["dealt"] else None
+        return cls(members, levels, settings["max_k"], CellSizes(**settings["sizes"]), dealt)
 
 
 def vote(neighbours: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

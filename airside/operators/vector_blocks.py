@@ -12,7 +12,8 @@ TIE_DECIMALS = 9
 
 _LLOYD_STEPS = 10
 _BOUNDING_CENTRES = 8
-_QUERIES_PER_PRODUCT = 128
+_PAIRS_PER_PRODUCT = 1 << 18
+_LEAF_MEMBERS = 256
 _BOUND_GROUPS = 64
 
 
@@ -69,6 +70,15 @@ def distances_to_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def squared_distances_to_boxes(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The squared distance from every point to the nearest spot of each box, given by two corners."""
+    squared, below, above = np.zeros((3, len(points), len(lows)))
+    for coordinate, low, high in zip(points.T[:, :, None], lows.T.copy(), highs.T.copy()):
+        np.maximum(np.subtract(low, coordinate, out=below), np.subtract(coordinate, high, out=above), out=below)
+        squared += np.square(np.maximum(below, 0, out=below), out=below)
+    return squared
+
+
 def _shortlist(queries: np.ndarray, members: np.ndarray, k: int, reach: np.ndarray) -> np.ndarray:
     """Flat places in the queries-by-members grid that may hold one of a query's ``k`` nearest members.
 
@@ -87,6 +97,12 @@ def _shortlist(queries: np.ndarray, members: np.ndarray, k: int, reach: np.ndarr
     return np.flatnonzero(partial <= (limit + slack - norms).astype(np.float32)[:, None])
 
 
+def _best_of_each(query: np.ndarray, member_id: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's ``k`` nearest matches."""
+    order = np.lexsort((member_id, np.round(distance, TIE_DECIMALS), query))
+    return order[np.arange(len(query)) - np.searchsorted(query[order], query[order]) < k]
+
+
 def nearest_members(
     queries: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,13 +113,42 @@ def nearest_members(
     origin = members.mean(axis=0)
     centred = members - origin
     columns = np.vstack([-2 * centred.T, _squared_norms(centred)]).astype(np.float32)
-    found = []
-    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        part = slice(start, start + _QUERIES_PER_PRODUCT)
+    found, step = [], max(_PAIRS_PER_PRODUCT // len(members), 32)
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
         query, member = np.divmod(_shortlist(queries[part] - origin, columns, k, reach[part]), len(members))
         distance = np.sqrt(_squared_norms(queries[start + query] - members[member]))
-        order = np.lexsort((member_ids[member], np.round(distance, TIE_DECIMALS), query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        best = _best_of_each(query, member_ids[member], distance, k)
         found.append((start + query[best], member[best], distance[best]))
     query, member, distance = map(np.concatenate, zip(*found))
     return query, member, distance
+
+
+def _leaves(members: np.ndarray) -> list[np.ndarray]:
+    """The rows of compact groups of members, made by halving along the coordinate that varies most."""
+    leaves = [np.arange(len(members))]
+    while len(leaves[0]) > _LEAF_MEMBERS:
+        ordered = [rows[np.argsort(members[rows, members[rows].var(axis=0).argmax()])] for rows in leaves]
+        leaves = [half for rows in ordered for half in np.array_split(rows, 2)]
+    return leaves
+
+
+def nearest_members_in_reach(
+    queries: np.ndarray, members: np.ndarray, member_ids: np.ndarray, k: int, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`nearest_members`, but a query skips each group of members whose bounding box is out of its reach."""
+    if np.isinf(reach).all():
+        return nearest_members(queries, members, member_ids, k, reach)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    leaves = _leaves(members)
+    lows, highs = (np.array([corner(members[rows], axis=0) for rows in leaves]) for corner in (np.min, np.max))
+    blocks = np.array_split(queries, len(queries) // 256 + 1)
+    gaps = np.vstack([squared_distances_to_boxes(block, lows, highs) for block in blocks])
+    within_reach = gaps <= reach[:, None] ** 2
+    for rows, near in zip(leaves, map(np.flatnonzero, within_reach.T)):
+        if len(near):
+            query, member, distance = nearest_members(queries[near], members[rows], member_ids[rows], k, reach[near])
+            found.append((near[query], rows[member], distance))
+    query, member, distance = map(np.concatenate, zip(*found))
+    best = _best_of_each(query, member_ids[member], distance, k)
+    return query[best], member[best], distance[best]
