@@ -21,6 +21,8 @@ from airside.sources.workspace import materialize
 WINDOW_DAYS = 30
 OFFSET_DAYS = 7
 
+# Midnight is hour 24.
+_HOURS = 25
 _AGGREGATES = {"avg": F.avg, "min": F.min, "max": F.max}
 _DELAY_STATISTICS = (
     ("avg", "dep_delay"),
@@ -50,12 +52,16 @@ class Lag:
 
 @dataclass(frozen=True)
 class Series:
-    """A family of daily series: the columns that key it and the statistics taken of its measures."""
+    """A family of daily series: the columns that key it and the statistics taken of its measures.
+
+    The last key of an ``hourly`` family is an hour of the day.
+    """
 
     name: str
     subject: str
     keys: tuple[str, ...]
     statistics: tuple[tuple[str, str], ...]
+    hourly: bool = False
 
     @property
     def day_keys(self) -> list[str]:
@@ -77,8 +83,8 @@ class Series:
 
 AIRPORT_DELAYS = Series("airport_delays", "airport", ("origin_airport_id",), _DELAY_STATISTICS)
 CARRIER_DELAYS = Series("carrier_delays", "carrier", ("op_unique_carrier",), _DELAY_STATISTICS)
-TAXI_OUT = Series("taxi_out", "airport", ("origin_airport_id", "dep_hr"), (("avg", "taxi_out"),))
-TAXI_IN = Series("taxi_in", "airport", ("dest_airport_id", "arr_hr"), (("avg", "taxi_in"),))
+TAXI_OUT = Series("taxi_out", "airport", ("origin_airport_id", "dep_hr"), (("avg", "taxi_out"),), hourly=True)
+TAXI_IN = Series("taxi_in", "airport", ("dest_airport_id", "arr_hr"), (("avg", "taxi_in"),), hourly=True)
 
 ALL_SERIES = (AIRPORT_DELAYS, CARRIER_DELAYS, TAXI_OUT, TAXI_IN)
 ROLLING_FEATURES = tuple(feature for series in ALL_SERIES for feature in series.features)
@@ -139,13 +145,34 @@ def _days_in_use(daily: DataFrame, series: Series, lag: Lag, first_wanted: date
     return daily.withColumn("age", age).where(F.col("age") <= lag.window).drop("age")
 
 
+def _hour_place(series: Series) -> tuple[Column, Column]:
+    """An hour's run of ``_HOURS`` and its place in it. Only impossible times lie outside run 0."""
+    hour = F.col(series.keys[-1])
+    return F.floor(hour / _HOURS), F.pmod(hour, F.lit(_HOURS))
+
+
+def _lookup(rolled: DataFrame, series: Series) -> Lookup:
+    """The features by key and day. A day's hours share one row, which keeps hourly ones small enough to broadcast."""
+    if not series.hourly:
+        return Lookup.of(rolled.select(*series.day_keys, *series.features), series.day_keys)
+    keys = [*series.keys[:-1], f"_{series.name}_run", "fl_date"]
+    by_hour = [
+        F.array(*[F.expr(f"max(if(_place = {place}, {name}, NULL))") for place in range(_HOURS)]).alias(name)
+        for name in series.features
+    ]
+    placed = rolled.withColumns(dict(zip([keys[-2], "_place"], _hour_place(series))))
+    return Lookup.of(placed.groupBy(*keys).agg(*by_hour), keys)
+
+
 def _attach(flights: DataFrame, features: Mapping[Series, DataFrame]) -> DataFrame:
-    steps = [
-        partial(Lookup.of, rows.select(*series.day_keys, *series.features), series.day_keys)
-        for series, rows in features.items()
+    lookups = run_together(flights.sparkSession, [partial(_lookup, rows, series) for series, rows in features.items()])
+    runs = {f"_{series.name}_run": _hour_place(series)[0] for series in features if series.hourly}
+    values = [
+        F.get(name, _hour_place(series)[1]).alias(name) if series.hourly else name
+        for series in features
+        for name in series.features
     ]
-    columns = [*flights.columns, *(name for series in features for name in series.features)]
-    return attach_all(flights, run_together(flights.sparkSession, steps), spread_by="flight_id").select(*columns)
+    return attach_all(flights.withColumns(runs), lookups, spread_by="flight_id").select(*flights.columns, *values)
 
 
 def daily_history(flights: DataFrame, families: Sequence[Series] = ALL_SERIES) -> dict[Series, DataFrame]:

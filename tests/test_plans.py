@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from airside.operators.rolling import TAXI_OUT, with_rolling_features
 from airside.plans.analyses import carriers, traffic
 from airside.plans.data import profiling
 from airside.plans.features import rolling, training_tables
@@ -31,3 +32,20 @@ def test_small_lookups_are_attached_without_shuffling_the_flights(spark, tiny_da
     plan = physical_plan(training_tables.cause_features(spark, tiny_data))
 
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange", plan)
+
+
+def test_two_years_of_hourly_taxi_times_at_every_airport_are_attached_without_a_shuffle(spark):
+    hours = spark.range(350 * 24 * 730).selectExpr(
+        "id AS flight_id",
+        "id % 350 AS origin_airport_id",
+        "int(id div 350 % 24) AS dep_hr",
+        "date_add(DATE'2018-01-01', int(id div 8400)) AS fl_date",
+        "double(id % 8400) AS day_taxi_out",
+    )
+    last_day = hours.where("fl_date = '2019-12-31'")
+    flights = last_day.selectExpr("*", "dep_hr * 100 AS crs_dep_time", "0 AS crs_arr_time")
+
+    rolled = with_rolling_features(flights, history={TAXI_OUT: hours})
+
+    assert not re.search(r"\bExchange", physical_plan(rolled))
+    assert rolled.where("airport_30d_avg_taxi_out = flight_id % 8400").count() == 8400
