@@ -8,7 +8,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,20 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_data and signature.return_annotation is DataFrame and member.__module__.startswith(plans.__name__)
+    takes_data = inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    return takes_data and signature.return_annotation is DataFrame
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that turn a session and a data folder into a table."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions in :mod:`airside.plans` that turn a session and a data folder into a table."""
+    """All jobs in :mod:`airside.plans`."""
     jobs = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+        jobs |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(jobs.items()))
 
 
@@ -51,11 +57,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default per job of :func:`find_jobs`."""
     parser = argparse.ArgumentParser(prog="airside", description="Airline operations analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -68,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save or print its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
     options = {option.name: getattr(arguments, option.name) for option in _job_options(arguments.job)}

@@ -1,5 +1,7 @@
 """Declared schemas of the airline tables. Clock times are local ``hhmm`` numbers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -167,6 +169,13 @@ FUEL_CONSUMPTION = _table(
 # The weather sheet starts with these columns; one text column per city follows.
 WEATHER_DAYS = _table(row_no=BIGINT, obs_date=DATE)
 
+
+def weather_sheet(columns: Iterable[str | None]) -> StructType:
+    """The schema of a weather sheet with these columns, of which a saved index is no city."""
+    cities = [name for name in columns if name and name not in ("Unnamed: 0", *WEATHER_DAYS.names)]
+    return StructType([*WEATHER_DAYS, *_table(**dict.fromkeys(cities, STRING))])
+
+
 AIRPORT_LOOKUP = _table(airport=BIGINT, city=STRING)
 
 # Saved CSV extracts, one row per line of a file.

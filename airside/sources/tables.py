@@ -8,18 +8,32 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from airside.sources import schemas
 
 SQL_TABLES = ("flights", "flights_test", "passengers", "fuel_consumption")
 
+# By type, a value that no report holds. Streams read it in place of a column that a file lacks.
+_ABSENT = {
+    schemas.BIGINT: "-9223372036854775783L",
+    schemas.INT: "-2147483629",
+    schemas.DOUBLE: "-1.7976931348623E308D",
+    schemas.DATE: "DATE'+5000000-01-01'",
+    schemas.STRING: "'<column absent from file>'",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def located(data_dir: str, path: str) -> str:
+    """A path inside the data folder, unless it is absolute or a URL."""
+    return path if re.match(r"/|\w+:/", path) else f"{data_dir}/{path}"
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Give rows the declared columns and types. A missing column is an error, not a column of nulls."""
     present = {name.lower() for name in rows.columns}
@@ -43,15 +57,23 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the wide weather sheet, with however many city columns it has."""
     path = table_path(data_dir, "weather")
     sheet = spark.read.parquet(path)
-    days = schemas.WEATHER_DAYS
-    cities = [StructField(name, schemas.STRING) for name in sheet.columns if name not in days.names]
-    return conform(sheet, StructType([*days, *cities]), path)
+    return conform(sheet, schemas.weather_sheet(sheet.columns), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a declared table as a stream of the Parquet files that arrive in its folder."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, name))
+    """Read a declared table as a stream of the Parquet files that arrive in its folder.
+
+    A file without a column that the job uses fails its batch, which is then not recorded as processed. Spark
+    would read that column as nulls, so each is declared with a default that gives its absence away.
+    """
+    marked, checked = StructType(), []
+    for column in schemas.TABLES[name]:
+        absent = _ABSENT[column.dataType]
+        complaint = f"raise_error(concat(_metadata.file_path, ' lacks the column {column.name}'))"
+        marked.add(column.name, column.dataType, metadata={"EXISTS_DEFAULT": absent})
+        checked.append(f"if({column.name} = {absent}, {complaint}, {column.name}) AS {column.name}")
+    reader = spark.readStream.schema(marked).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, name)).selectExpr(*checked)
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
@@ -87,5 +109,6 @@ def save_settings(spark: SparkSession, settings: Mapping[str, Any], folder: str)
 
 
 def read_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """The values that :func:`save_settings` kept."""
-    return json.loads(spark.read.text(f"{folder}/settings").first()[0])
+    """The values that :func:`save_settings` kept; none if it was cut short."""
+    saved = spark.read.text(f"{folder}/settings").first()
+    return json.loads(saved[0]) if saved else {}

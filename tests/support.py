@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,15 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def save_extract_files(data_dir: str, folder: Path) -> list[str]:
+    """Write the table of extract lines back into its files, and return all lines."""
+    folder.mkdir()
+    rows = sorted(read_rows(data_dir, "flight_extract_lines"), key=itemgetter("file_name", "line_no"))
+    for name, lines in groupby(rows, itemgetter("file_name")):
+        (folder / Path(name).name).write_text("".join(f"{line['line_text']}\n" for line in lines), encoding="utf-8")
+    return [row["line_text"] for row in rows]
+
+
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
