@@ -4,6 +4,8 @@ A classifier is a small value that holds settings. Fitting gives a model whose `
 ``prediction`` to points. Labels are small non-negative integers; any of them may be absent from training.
 """
 
+import threading
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -11,25 +13,31 @@ from functools import partial
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.ml.kernel_map import KernelMap
+from airside.ml.logistic_fits import ConvergenceWarning, fit_weights
 from airside.ml.training import SOLO_PARTITIONS, lay_out, with_mllib_features
+from airside.operators.joins import Lookup
 from airside.operators.neighbours import CellSizes, NeighbourIndex, vote
-from airside.session import run_together
+from airside.operators.sampling import sample_rows
+from airside.session import CONCURRENT_JOBS, run_together
 from airside.sources.workspace import materialize
 
 # MLlib grows no tree deeper than this.
 DEEPEST_TREE = 30
+# An unpruned tree has up to two nodes per training row, and the session holds them all.
+MAX_TREE_ROWS = 1_000_000
+LANDMARKS = 128
 
-_NEGLIGIBLE_VARIANCE_SHARE = 1e-12
-# A vote visits a fixed number of cells, so small ones make it cheap.
-_VOTE_CELLS = CellSizes(target=2048, fanout=1024)
+# However many searches run side by side, only so many models grow in the session's memory at once.
+_growing = threading.BoundedSemaphore(CONCURRENT_JOBS)
+# A vote visits few of the cells, so small ones make it cheap.
+VOTE_CELLS = CellSizes(target=2048, fanout=1024)
 
 
 @dataclass(frozen=True)
@@ -58,11 +66,21 @@ class LabelledSet:
     def size(self) -> int:
         return sum(self.counts.values())
 
+    def at_most(self, n_rows: int, seed: int) -> "LabelledSet":
+        """A random sample of ``n_rows`` points, or all of them if there are no more."""
+        if self.size <= n_rows:
+            return self
+        return LabelledSet.of(materialize(sample_rows(self.points, ["id"], n_rows, seed, "training sample")))
+
+    def class_place(self) -> Column:
+        """The place of a point's label among ``classes``."""
+        return F.array_position(F.lit(self.classes), F.col("label")) - 1
+
     def for_mllib(self) -> DataFrame:
-        """The ``features``, and as ``label`` the place of each point's class among ``classes``."""
-        place = (F.array_position(F.lit(self.classes), F.col("label")) - 1).cast("double")
-        declared = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        return with_mllib_features(self.points).select("features", place.alias("label", metadata=declared))
+        """The ``features``, and the :meth:`class_place` as ``label``."""
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
+        place = self.class_place().cast("double").alias("label", metadata=declared)
+        return with_mllib_features(self.points).select("features", place)
 
 
 class Model(Protocol):
@@ -90,6 +108,15 @@ class ConstantModel:
         )
 
 
+def _with_likeliest(scored: DataFrame, classes: Sequence[int], kept: Sequence[str]) -> DataFrame:
+    """Turn ``chances`` by place among the classes into ``probability`` by label, and ``prediction``."""
+    by_label = [
+        F.col("chances")[classes.index(label)] if label in classes else F.lit(0.0) for label in range(max(classes) + 1)
+    ]
+    likeliest = F.array_position("probability", F.array_max("probability")) - 1
+    return scored.select(*kept, F.array(*by_label).alias("probability")).withColumn("prediction", likeliest.cast("int"))
+
+
 @dataclass(frozen=True)
 class ProbabilityModel:
     """An MLlib model. It also adds ``probability``, an array by label."""
@@ -98,17 +125,47 @@ class ProbabilityModel:
     classes: Sequence[int]
 
     def predict(self, points: DataFrame) -> DataFrame:
-        by_label = [
-            F.col("chances")[self.classes.index(label)] if label in self.classes else F.lit(0.0)
-            for label in range(max(self.classes) + 1)
+        scored = self.fitted.transform(with_mllib_features(points))
+        scored = scored.withColumn("chances", vector_to_array("probability"))
+        return _with_likeliest(scored, self.classes, points.columns)
+
+
+@dataclass(frozen=True)
+class LeafModel:
+    """An MLlib tree that finds a point's ``leaf``, and each leaf's ``probability`` among all training points."""
+
+    fitted: Transformer
+    leaves: Lookup
+    classes: Sequence[int]
+
+    @classmethod
+    def of(cls, fitted: Transformer, training: LabelledSet) -> "LeafModel":
+        shares = F.array(*[F.count_if(F.col("label") == label) / F.count("*") for label in training.classes])
+        leaves = fitted.transform(with_mllib_features(training.points)).groupBy("leaf").agg(shares.alias("chances"))
+        return cls(fitted, Lookup.of(leaves, ["leaf"]), training.classes)
+
+    def predict(self, points: DataFrame) -> DataFrame:
+        reached = self.fitted.transform(with_mllib_features(points)).select(*points.columns, "leaf")
+        return _with_likeliest(self.leaves.attach(reached, spread_by="id"), self.classes, points.columns)
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """The weights of :func:`fit_weights`, applied as plain arithmetic. It also adds ``probability``."""
+
+    weights: np.ndarray
+    classes: Sequence[int]
+
+    def predict(self, points: DataFrame) -> DataFrame:
+        margins = ["0D"] * (len(self.classes) - len(self.weights)) + [
+            " + ".join([*(f"{weight!r}D * vector[{place}]" for place, weight in enumerate(slopes)), f"{intercept!r}D"])
+            for *slopes, intercept in self.weights.tolist()
         ]
-        likeliest = F.array_position("probability", F.array_max("probability")) - 1
-        return (
-            self.fitted.transform(with_mllib_features(points))
-            .withColumn("chances", vector_to_array("probability"))
-            .select(*points.columns, F.array(*by_label).alias("probability"))
-            .withColumn("prediction", likeliest.cast("int"))
-        )
+        places = range(len(margins))
+        odds = F.array(*[F.exp(F.col("margins")[place] - F.array_max("margins")) for place in places])
+        chances = F.array(*[F.col("odds")[place] / sum(F.col("odds")[other] for other in places) for place in places])
+        scored = points.withColumn("margins", F.expr(f"array({', '.join(margins)})")).withColumn("odds", odds)
+        return _with_likeliest(scored.withColumn("chances", chances), self.classes, points.columns)
 
 
 @dataclass(frozen=True)
@@ -135,17 +192,29 @@ class MarginModel:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The unweighted vote of the nearest training points, found by approximate search."""
+    """The unweighted vote of the nearest training points in ``probes`` cells; by default, enough to miss few."""
 
     index: NeighbourIndex
+    probes: int | None = None
 
     @classmethod
-    def of(cls, voters: DataFrame, k: int) -> "VoteModel":
-        return cls(NeighbourIndex.build(voters, k, _VOTE_CELLS))
+    def of(cls, voters: DataFrame, k: int, probes: int | None = None) -> "VoteModel":
+        return cls(NeighbourIndex.build(voters, k, VOTE_CELLS), probes)
+
+    def voters(self, points: DataFrame) -> DataFrame:
+        """The ranked neighbours that vote on each point."""
+        return self.index.approximate(points, self.index.max_k, self.probes)
+
+    def recall(self, points: DataFrame) -> DataFrame:
+        """Against an exact search: the share of voters that are truly nearest, and of points with only such."""
+        limits = self.index.exact(points, self.index.max_k).groupBy("id").agg(F.max("distance").alias("limit"))
+        is_nearest = (F.col("distance") <= F.col("limit") + 1e-9).cast("int")
+        shares = self.voters(points).join(limits, "id").groupBy("id").agg(F.avg(is_nearest).alias("share"))
+        return shares.agg(F.avg("share").alias("recall"), F.avg(F.floor("share")).alias("exact_votes"))
 
     def votes(self, points: DataFrame) -> DataFrame:
         """Just the ``id`` and ``prediction`` of each point; no rows if there were no training points."""
-        return vote(self.index.approximate(points, self.index.max_k)).drop("votes")
+        return vote(self.voters(points)).drop("votes")
 
     def predict(self, points: DataFrame) -> DataFrame:
         return points.join(self.votes(points), "id", "left").fillna({"prediction": 0})
@@ -164,11 +233,12 @@ class Classifier(ABC):
 
     def describe(self) -> str:
         """The settings as text, such as ``penalty=l2, c=1.0``."""
-        return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
+        return ", ".join(f"{name}={value}" for name, value in asdict(self).items() if value is not None)
 
 
 def _fit_mllib(estimator: Estimator, training: LabelledSet) -> ProbabilityModel:
-    return ProbabilityModel(estimator.fit(training.for_mllib()), training.classes)
+    with _growing:
+        return ProbabilityModel(estimator.fit(training.for_mllib()), training.classes)
 
 
 @dataclass(frozen=True)
@@ -176,28 +246,35 @@ class NearestNeighbours(Classifier):
     """A vote of the ``k`` nearest training points, the lowest label winning a tie."""
 
     k: int = 5
+    probes: int | None = None
 
     def _fit(self, training: LabelledSet, seed: int) -> VoteModel:
-        return VoteModel.of(training.points, self.k)
+        return VoteModel.of(training.points, self.k, self.probes)
 
 
 @dataclass(frozen=True)
 class Tree(Classifier):
-    """One decision tree, split by Gini impurity."""
+    """One decision tree, split by Gini impurity on at most ``max_training_rows``. All rows then fill its leaves."""
 
     depth: int = DEEPEST_TREE
+    max_training_rows: int = MAX_TREE_ROWS
 
-    def _fit(self, training: LabelledSet, seed: int) -> ProbabilityModel:
-        return _fit_mllib(DecisionTreeClassifier(maxDepth=self.depth, cacheNodeIds=True, seed=seed), training)
+    def _fit(self, training: LabelledSet, seed: int) -> LeafModel:
+        tree = DecisionTreeClassifier(maxDepth=self.depth, cacheNodeIds=True, leafCol="leaf", seed=seed)
+        return LeafModel.of(_fit_mllib(tree, training.at_most(self.max_training_rows, seed)).fitted, training)
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """Gini trees on bootstrap samples, each split choosing among the square root of the features."""
+    """Gini trees on bootstrap samples of at most ``max_training_rows``.
+
+    Each split chooses among the square root of the features.
+    """
 
     trees: int = 10
     depth: int = DEEPEST_TREE
     leaf_size: int = 1
+    max_training_rows: int = MAX_TREE_ROWS
 
     def _fit(self, training: LabelledSet, seed: int) -> ProbabilityModel:
         forest = RandomForestClassifier(
@@ -208,7 +285,7 @@ class Forest(Classifier):
             cacheNodeIds=True,
             seed=seed,
         )
-        return _fit_mllib(forest, training)
+        return _fit_mllib(forest, training.at_most(self.max_training_rows, seed))
 
 
 @dataclass(frozen=True)
@@ -220,43 +297,40 @@ class Logistic(Classifier):
 
     penalty: str = "l2"
     c: float = 1.0
-    tolerance: float = 1e-7
-    passes: int = 500
 
-    def _fit(self, training: LabelledSet, seed: int) -> ProbabilityModel:
-        regression = LogisticRegression(
-            regParam=1 / (self.c * training.size),
-            elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
-            standardization=False,
-            tol=self.tolerance,
-            maxIter=self.passes,
-        )
-        if self.penalty == "l1":
-            return _fit_mllib(regression, training)
-        # Turning the features to their principal axes leaves the l2 optimum as it is, but removes the
-        # correlation between the rolling statistics that would cost most of the passes over the data.
-        rows = training.for_mllib()
-        axes = PCA(k=rows.first().features.size, inputCol="features", outputCol="components").fit(rows)
-        varying = np.flatnonzero(axes.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE_SHARE).tolist()
-        turn = PipelineModel([axes, VectorSlicer(inputCol="components", outputCol="turned", indices=varying or [0])])
-        fitted = regression.setFeaturesCol("turned").fit(turn.transform(rows))
-        return ProbabilityModel(PipelineModel([turn, fitted]), training.classes)
+    def _fit(self, training: LabelledSet, seed: int) -> LogisticModel:
+        return fit_logistic([self], training)[0]
+
+
+def fit_logistic(settings: Sequence[Logistic], training: LabelledSet) -> list[LogisticModel]:
+    """Fit several logistic models on at least two classes, each to its optimum, in shared passes."""
+    penalties = [{"l1": (1 / model.c, 0.0), "l2": (0.0, 1 / model.c)}[model.penalty] for model in settings]
+    rows = training.points.withColumn("place", training.class_place())
+    fitted = fit_weights(rows, list(training.counts.values()), penalties)
+    return [LogisticModel(weights, training.classes) for weights in fitted]
 
 
 @dataclass(frozen=True)
 class RadialSvm(Classifier):
-    """A support vector machine whose radial kernel is approximated through ``landmarks`` training points."""
+    """A support vector machine whose radial kernel is approximated through ``landmarks`` training points.
+
+    It trains until it converges, and warns if that takes more than ``max_passes``.
+    """
 
     c: float = 1.0
-    landmarks: int = 128
+    landmarks: int = LANDMARKS
+    max_passes: int = 1000
 
     def _fit(self, training: LabelledSet, seed: int) -> MarginModel:
         kernel = KernelMap.fit(training.points, self.landmarks, seed)
         mapped = materialize(training.points.select(array_to_vector(kernel.apply("vector")).alias("features"), "label"))
 
         def fit_against_rest(label: int) -> tuple[np.ndarray, float]:
-            machine = LinearSVC(regParam=1 / (self.c * training.size), standardization=False, maxIter=50, tol=1e-4)
-            fitted = machine.fit(mapped.withColumn("label", (F.col("label") == label).cast("double")))
+            machine = LinearSVC(regParam=1 / (self.c * training.size), standardization=False, tol=1e-4)
+            examples = mapped.withColumn("label", (F.col("label") == label).cast("double"))
+            fitted = machine.setMaxIter(self.max_passes).fit(examples)
+            if fitted.summary().totalIterations >= self.max_passes:
+                warnings.warn(f"The SVM for label {label} stopped after {self.max_passes} passes", ConvergenceWarning)
             return fitted.coefficients.toArray(), fitted.intercept
 
         classes = training.classes

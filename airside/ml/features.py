@@ -84,19 +84,20 @@ def _mean(flights: DataFrame, column: str) -> float | None:
 
 @dataclass(frozen=True)
 class ClassifierEncoder:
-    """Turns rolled rows into the 24 features that both classifiers use."""
+    """Turns rolled rows into the 24 features that both classifiers use. ``fill`` replaces a missing statistic."""
 
     carriers: CategoryCodes
     mean_elapsed_time: float
+    fill: float = 0.0
 
     @classmethod
-    def fit(cls, flights: DataFrame) -> "ClassifierEncoder":
-        return cls(CategoryCodes.fit(flights, "op_unique_carrier"), _mean(flights, "crs_elapsed_time") or 0.0)
+    def fit(cls, flights: DataFrame, fill: float = 0.0) -> "ClassifierEncoder":
+        return cls(CategoryCodes.fit(flights, "op_unique_carrier"), _mean(flights, "crs_elapsed_time") or 0.0, fill)
 
     def encode(self, rolled: DataFrame) -> DataFrame:
-        """Add the date parts and carrier code; fill missing statistics with 0 and duration with its mean."""
+        """Add the date parts and carrier code; fill missing statistics, and a missing duration with its mean."""
         coded = self.carriers.encode(rolled, "carrier", spread_by="flight_id").withColumns(date_parts())
-        fills = {"crs_elapsed_time": self.mean_elapsed_time, **dict.fromkeys(ROLLING_FEATURES, 0.0)}
+        fills = {"crs_elapsed_time": self.mean_elapsed_time, **dict.fromkeys(ROLLING_FEATURES, self.fill)}
         return coded.withColumns({name: F.expr(f"coalesce({name}, {fill!r}D)") for name, fill in fills.items()})
 
     def cancellation_table(self, rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -35,10 +35,9 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        values = rows.select(F.posexplode(F.array(*features).cast("array<double>")).alias("place", "value"))
-        moments = values.groupBy("place").agg(F.avg("value"), deviation("value"))
-        found = {place: _settled(mean or 0.0, spread) for place, mean, spread in moments.collect()}
-        means, deviations = zip(*[found.get(place, (0.0, 0.0)) for place in range(len(features))])
+        values = [F.col(name).cast("double") for name in features]
+        moments = rows.agg(*[F.array(F.avg(value), deviation(value)) for value in values]).first()
+        means, deviations = zip(*[_settled(mean or 0.0, spread) for mean, spread in moments])
         return cls(list(features), list(means), list(deviations))
 
     def _expressions(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airside.functions.randomness import DEFAULT_SEED
 from airside.ml import regressors
 from airside.ml.features import DELAY_FEATURES, typical_delay_examples
-from airside.ml.regressors import RegressionModel, RegressionSet, Regressor
+from airside.ml.regressors import FOREST_DEPTH, RegressionModel, RegressionSet, Regressor
 from airside.ml.training import SplitPoints
 from airside.operators.joins import with_every_label
 from airside.operators.metrics import regression_scores
@@ -76,9 +76,11 @@ def quadratic_delay(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_S
     return _fit_and_predict(spark, data_dir, regressors.LeastSquares(degree=2), seed)
 
 
-def forest_delay(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predict arrival delay with a random forest of 100 trees."""
-    return _fit_and_predict(spark, data_dir, regressors.RegressionForest(), seed)
+def forest_delay(
+    spark: SparkSession, data_dir: str, *, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict arrival delay with a random forest of 100 trees. Longer histories support a ``depth`` of up to 30."""
+    return _fit_and_predict(spark, data_dir, regressors.RegressionForest(depth=depth), seed)
 
 
 def boosted_delay(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -95,11 +97,13 @@ def feature_importance(spark: SparkSession, data_dir: str, *, seed: int = DEFAUL
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
-def compare_regressors(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_regressors(
+    spark: SparkSession, data_dir: str, *, forest_depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Score the five delay regressors on one holdout and mark the one with the lowest squared error."""
     split = _split(spark, data_dir, seed)
     training = RegressionSet.of(split)
-    models = regressors.fit_regressors(regressors.DELAY_REGRESSORS, training, seed)
+    models = regressors.fit_regressors(regressors.delay_regressors(forest_depth), training, seed)
     minutes = regressors.predict_all(models, split.holdout).unpivot("label", list(models), "model", "minutes")
     scores = regression_scores(minutes, F.col("label"), F.col("minutes"), ["model"])
     return with_every_label(scores, "model", list(models)).select(

@@ -7,8 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airside.ml.classifiers import Forest, LabelledSet, Logistic, NearestNeighbours, RadialSvm, Tree, chance_of
+from airside.ml.classifiers import (
+    Forest,
+    LabelledSet,
+    Logistic,
+    NearestNeighbours,
+    RadialSvm,
+    Tree,
+    chance_of,
+    fit_logistic,
+)
 from airside.ml.features import CLASSIFIER_FEATURES
+from airside.ml.logistic_fits import ConvergenceWarning
+from airside.ml.selection import LOGISTIC_GRID
 from airside.operators.metrics import accuracy
 from airside.plans.equivalent_sql import equivalent_sql
 from airside.plans.models import cancellation, cause
@@ -45,6 +56,43 @@ def test_a_forest_does_not_depend_on_how_rows_are_divided(rings):
     assert chances(rings.repartition(3)) == chances(rings.orderBy(F.desc("id")))
 
 
+@pytest.mark.parametrize("n_classes", [2, 4])
+def test_every_logistic_model_of_the_grid_meets_the_conditions_of_its_optimum(spark, n_classes):
+    random = np.random.default_rng(7)
+    causes = random.normal(size=(3000, 3))
+    vectors = np.column_stack([causes, causes + random.normal(0, 0.01, causes.shape), causes[:, 0], np.zeros(3000)])
+    labels = (causes @ random.normal(size=(3, n_classes)) + random.gumbel(size=(3000, n_classes))).argmax(axis=1)
+    design = np.column_stack([vectors, np.ones(3000)])
+
+    models = fit_logistic(LOGISTIC_GRID, LabelledSet.of(points(spark, vectors, labels.tolist())))
+
+    for setting, model in zip(LOGISTIC_GRID, models):
+        odds = np.exp(np.pad(design @ model.weights.T, [(0, 0), (n_classes - len(model.weights), 0)]))
+        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(n_classes)[labels]
+        gradient, slopes = (errors.T @ design)[-len(model.weights) :], model.weights[:, :-1]
+        at_zero = np.clip(-setting.c * gradient[:, :-1], -1, 1)
+        pull = slopes if setting.penalty == "l2" else np.where(slopes == 0, at_zero, np.sign(slopes))
+        np.testing.assert_allclose(gradient + np.pad(pull, [(0, 0), (0, 1)]) / setting.c, 0, atol=3000 * 1e-5)
+
+
+def test_trees_stop_growing_at_the_bound_and_all_rows_fill_the_leaves(spark):
+    random = np.random.default_rng(8)
+    noise = points(spark, random.normal(size=(4000, 3)), random.integers(0, 3, 4000).tolist())
+    training = LabelledSet.of(noise)
+
+    tree = Tree(max_training_rows=100).fit(training, seed=1)
+
+    right, share = tree.predict(noise).selectExpr("avg(int(label = prediction))", "avg(array_max(probability))").first()
+    assert tree.fitted.numNodes < 200 < 1000 < Tree().fit(training, seed=1).fitted.numNodes
+    assert Forest(trees=3, max_training_rows=100).fit(training, seed=1).fitted.totalNumNodes < 3 * 200
+    assert share == pytest.approx(right) and right < 0.5
+
+
+def test_a_machine_that_stops_short_says_so(rings):
+    with pytest.warns(ConvergenceWarning, match="after 2 passes"):
+        RadialSvm(landmarks=16, max_passes=2).fit(LabelledSet.of(rings), seed=1)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_is_predicted_with_certainty(spark, label):
     same = points(spark, [[0], [1]], [label, label])

@@ -5,12 +5,19 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 
+from airside.functions.randomness import DEFAULT_SEED
 from airside.ml import selection
 from airside.ml.classifiers import Forest, LabelledSet, Logistic, NearestNeighbours, Tree
+from airside.ml.features import CLASSIFIER_FEATURES, WEATHER_FEATURES, cancellation_examples
+from airside.ml.forest_cuts import leaf_chances
 from airside.ml.shared_fits import group_by_fit, validate
+from airside.ml.training import SplitPoints
 from airside.plans.features import training_tables
 from airside.plans.models import cancellation, cause
+from airside.sources.tables import read_table, read_weather
 from tests.support import points, rows_of, started
 
 pytestmark = pytest.mark.models
@@ -25,10 +32,11 @@ def disc(spark):
     return points(spark, vectors, labels.astype(int).tolist())
 
 
-def test_the_forest_grid_takes_two_fits_and_the_neighbour_grid_one():
-    groups = group_by_fit([*selection.FOREST_GRID, *selection.neighbour_grid(1, 9), Tree()], classes=[0, 1])
+def test_the_forest_grid_takes_two_fits_and_the_other_grids_one_each():
+    families = selection.Families()
+    candidates = [*families.forest_grid(), *families.neighbour_grid(1, 9), *selection.LOGISTIC_GRID, Tree()]
 
-    assert [len(group) for group in groups] == [40, 40, 9, 1]
+    assert [len(group) for group in group_by_fit(candidates, classes=[0, 1])] == [40, 40, 9, 14, 1]
 
 
 def test_one_search_scores_every_vote_as_separate_fits_do(disc):
@@ -51,6 +59,34 @@ def test_one_forest_scores_its_smaller_and_shallower_versions(disc):
     assert shared[stumps] < shared[sparse] < shared[full]
 
 
+@pytest.fixture(scope="module")
+def rare(disc):
+    """The disc with few points of class 1 left."""
+    return disc.where("label = 0 OR id % 7 = 0")
+
+
+def test_a_cut_tree_gives_the_chances_of_one_grown_to_that_depth(spark, rare):
+    rows = LabelledSet.of(rare).for_mllib()
+    tree = RandomForestClassifier(numTrees=1, featureSubsetStrategy="all", minInstancesPerNode=5, leafCol="leaf")
+    deep = tree.setMaxDepth(30).fit(rows)
+    leaves = [int(row.leaf[0]) for row in deep.transform(rows).collect()]
+
+    chances, _ = leaf_chances(spark, deep, [1, 4, 7])
+
+    for cut, depth in zip(chances[leaves].T, [1, 4, 7]):
+        grown = tree.setMaxDepth(depth).fit(rows).transform(rows).select(vector_to_array("probability")[1])
+        np.testing.assert_allclose(cut, np.ravel(grown.collect()))
+
+
+def test_a_chosen_forest_is_also_validated_as_itself(rare):
+    middle = Forest(4, 6, 5)
+
+    shared = selection.cross_validate([Forest(2, 1, 5), middle, Forest(9, 12, 5)], rare, seed=1, folds=2)
+
+    assert shared.own_accuracy(middle) == selection.cross_validate([middle], rare, seed=1, folds=2).accuracy(middle)
+    assert shared.accuracy(middle) == pytest.approx(shared.own_accuracy(middle), abs=0.02)
+
+
 def test_the_search_picks_the_model_that_fits_the_signal(disc):
     grid = [Logistic(), NearestNeighbours(1), NearestNeighbours(9)]
 
@@ -66,31 +102,37 @@ def output(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def runs(spark, tiny_data, output):
+def runs(spark, small_data, tiny_data, output):
     steps = {
-        "logistic": partial(cause.tune_cause_logistic, spark, tiny_data),
-        "cause": partial(cause.cause_model_selection, spark, tiny_data),
+        "logistic": partial(cause.tune_cause_logistic, spark, small_data),
+        "cause": partial(cause.cause_model_selection, spark, small_data),
         "cancellation": partial(cancellation.cancellation_model_selection, spark, tiny_data, output=output),
     }
     with started(steps) as jobs:
         yield jobs
 
 
-def test_tune_cause_logistic(runs):
+@pytest.fixture(scope="module")
+def cause_counts(spark, small_data) -> list[int]:
+    return [n for _, n in rows_of(training_tables.cause_features(spark, small_data).groupBy("delay_type").count())]
+
+
+def test_tune_cause_logistic(runs, cause_counts):
     grid = runs["logistic"].result().toPandas()
 
     best = grid.sort_values(["cv_accuracy", "c_exponent", "penalty"], ascending=[False, True, True]).index[0]
     assert sorted(zip(grid.penalty, grid.c_exponent)) == list(product(("l1", "l2"), range(-3, 4)))
     np.testing.assert_allclose(grid.cv_accuracy, np.stack(grid.fold_accuracies) @ np.full(5, 0.2))
     assert list(grid.index[grid.is_best]) == list(grid.test_accuracy.dropna().index) == [best]
-    assert grid.test_accuracy[best] > 0.8
+    assert grid.test_accuracy[best] >= max(cause_counts) / sum(cause_counts) - 0.03
 
 
-def test_cause_model_selection(spark, runs, tiny_data):
+def test_cause_model_selection(runs, cause_counts):
     models = runs["cause"].result().toPandas().set_index("model")
 
-    assert set(models.index) == {*selection.BASE_MODELS, "knn_tuned", "logistic_tuned"}
-    assert set(models.n_train + models.n_test) == {training_tables.cause_features(spark, tiny_data).count()}
+    assert set(models.index) == {*selection.Families().untuned(), "knn_tuned", "logistic_tuned"}
+    assert set(models.n_train + models.n_test) == {sum(cause_counts)}
+    assert models.test_accuracy["logistic_tuned"] >= 100 * max(cause_counts) / sum(cause_counts) - 3
     assert set(models.predicted_counts.map(sum)) == set(models.n_test) and models.n_test.nunique() == 1
     assert models.train_accuracy["tree"] > 95 > models.test_accuracy["logistic_tuned"] > models.test_accuracy["tree"]
 
@@ -105,3 +147,14 @@ def test_cancellation_model_selection(spark, runs, output):
     assert flagged["original"] < flagged["smote"] < flagged["undersampled"]
     assert sizes["undersampled", 0] == sizes["undersampled", 1] == sizes["original", 1]
     assert sizes["smote", 0] == sizes["smote", 1] == sizes["original", 0]
+
+
+def test_the_undersampled_logistic_model_ranks_a_long_history(spark, medium_data):
+    examples = cancellation_examples(read_table(spark, medium_data, "flights"), read_weather(spark, medium_data))
+    split = SplitPoints.of(examples, (*CLASSIFIER_FEATURES, *WEATHER_FEATURES), "cancelled", DEFAULT_SEED)
+    training = selection.training_set(split.training, DEFAULT_SEED, "undersampled")
+
+    counts = selection.confusion_counts({"logistic": Logistic()}, training, split.holdout, DEFAULT_SEED)
+
+    tn, fp, fn, tp = (row[2] for row in rows_of(counts, "label", "prediction", "count"))
+    assert (tp / (tp + fn) + tn / (tn + fp)) / 2 > 0.6
