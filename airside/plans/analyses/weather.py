@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.aggregates import total
 from airside.functions.distributions import SIGNIFICANCE_LEVEL
 from airside.functions.operations import WEATHER_KINDS
+from airside.operators.distribution_tests import pairwise_ks_tests
 from airside.operators.frequencies import Frequencies
 from airside.operators.mean_tests import one_way_anova, pairwise_t_tests
 from airside.operators.normality import shapiro_wilk
@@ -112,3 +113,13 @@ def weather_pairwise_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which kinds of weather differ in mean arrival delay. P-values are not adjusted for multiple tests."""
     tests = pairwise_t_tests(_with_origin_weather(spark, data_dir), "arr_delay", "weather_code", WEATHER_CODES)
     return tests.where("n_a > 0 AND n_b > 0").withColumnsRenamed({"level_a": "code_a", "level_b": "code_b"})
+
+
+def weather_distribution_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which kinds of weather differ in their whole distribution of arrival delay, spread and tails included.
+
+    ``ks_stat`` is the exact Kolmogorov-Smirnov distance, first reached ``at_delay``. P-values come from its
+    limiting distribution, and are adjusted neither for ties nor for multiple tests.
+    """
+    tests = pairwise_ks_tests(_with_origin_weather(spark, data_dir), "arr_delay", "weather_code", WEATHER_CODES)
+    return tests.toDF("code_a", "code_b", "n_a", "n_b", "ks_stat", "at_delay", "p_value", "distributions_differ")
