@@ -51,7 +51,8 @@ def embedding_groups(
         raise ValueError("threshold and recall must be above 0 and at most 1")
     spark, vector = embeddings.sparkSession, F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-    items = embeddings.select(F.col("vec_id").cast("long"), vector, F.when(_has_direction(vector), digest).alias("digest"))
+    items = embeddings.select(F.col("vec_id").cast("long"), vector)
+    items = items.withColumn("digest", F.when(_has_direction(vector), digest))
     items = items.withColumn("precedence", precedence("vec_id", "digest"))
     with Scratch(spark) as scratch:
         nodes = scratch.store(merge_copies(items, "embedding"))
@@ -117,7 +118,9 @@ def _search(index: DataFrame, quantiser: Quantiser, threshold: float) -> DataFra
     return tiles.groupBy("list", "low", "high").applyInArrow(compare, LINKS)
 
 
-def _tile_links(quantiser: Quantiser, threshold: float, list_no: int, members: pa.Table, visitors: pa.Table) -> np.ndarray:
+def _tile_links(
+    quantiser: Quantiser, threshold: float, list_no: int, members: pa.Table, visitors: pa.Table
+) -> np.ndarray:
     """Which members link with which visitors, leaving out the pairs that an earlier list reports.
 
     A table distance is off by at most the member's coding error, so the shortlist loses no pair.

@@ -30,7 +30,7 @@ CROWD_SIZE = 8
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 19
 # About 20 counters per shingle. One that shares its counter merely looks less rare than it is.
-_COUNTER_BITS = 24
+_KEY_BITS = 24
 
 
 def jaccard_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8, n_orders: int = 3) -> DataFrame:
@@ -69,7 +69,7 @@ def _similarity(width: int, threshold: float, n_orders: int) -> Similarity:
 def _groups(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     with Scratch(documents.sparkSession) as scratch:
-        profiles = map_with_counts(texts, similarity.sets, similarity.profiles, similarity.profile_schema, _COUNTER_BITS)
+        profiles = map_with_counts(texts, similarity.sets, similarity.profiles, similarity.profile_schema, _KEY_BITS)
         profiles = scratch.store(profiles).withColumn("precedence", precedence("doc_id", "text_hash"))
         nodes = scratch.store(merge_copies(profiles, "n_shingles", "n_unique", "shingles", *similarity.prefixes))
 

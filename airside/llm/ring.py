@@ -18,7 +18,7 @@ _SMALLEST = -(1 << 63)
 def _count_below(value: Column, cuts: Column, n_cuts: int) -> Column:
     """How many of the ascending cuts are smaller than the value, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < value, n + step).otherwise(n))
+    return F.aggregate(steps, F.lit(0), lambda n, by: F.when(F.get(cuts, n + by - 1) < value, n + by).otherwise(n))
 
 
 @dataclass(frozen=True)

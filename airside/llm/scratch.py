@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.sources.workspace import shared_folder
+from airside.sources.workspace import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # By session, the values that running writes have replaced. The write that ends last restores the first of them.
@@ -37,14 +37,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
+        self._lifetime = scratch_folder(spark)
 
     def __enter__(self) -> "Scratch":
+        self._folder = self._lifetime.__enter__()
         return self
 
     def __exit__(self, *error: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._lifetime.__exit__(*error)
 
     def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute rows once and return them as a table without lineage."""

@@ -106,7 +106,8 @@ class Similarity:
             shingles = arrays["shingles"][row] = sets.hashes[own]
             digests[row] = xxhash.xxh3_128_digest(shingles)
             for order, name in enumerate(self.prefixes):
-                arrays[name][row] = in_global_order(shingles, frequencies[own], order)[n_unique[row] : prefix_sizes[row]]
+                ordered = in_global_order(shingles, frequencies[own], order)
+                arrays[name][row] = ordered[n_unique[row] : prefix_sizes[row]]
         return pa.table(
             {
                 "doc_id": documents["doc_id"],

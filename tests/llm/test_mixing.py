@@ -31,11 +31,11 @@ def simulate(weights: list[int], n_slots: int) -> list[int]:
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=8).filter(any))
 def test_every_stream_stays_within_one_block_of_its_share(weights):
-    slots = period_slots(weights)
+    period, slots = sum(weights), period_slots(weights)
 
-    assert sorted((slot, i) for i, own in enumerate(slots) for slot in own) == list(enumerate(simulate(weights, sum(weights))))
+    assert sorted((slot, i) for i, own in enumerate(slots) for slot in own) == [*enumerate(simulate(weights, period))]
     for weight, own in zip(weights, slots):
-        lags = [sum(slot < time for slot in own) - Fraction(weight * time, sum(weights)) for time in range(sum(weights))]
+        lags = [sum(slot < time for slot in own) - Fraction(weight * time, period) for time in range(period)]
         assert all(abs(lag) < 1 for lag in lags)
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import physical_plan, read_rows, rows_of
 
 # Text that a Unicode character map rewrites, expands, joins or drops, among plain letters and spaces.
-FRAGMENTS = ["a", "the", " ", "  ", "\n", "\0", "\x07", "ﬁ", "㍿", "e", "\u0301", "\u0323", "ｶ", "ﾞ", "¨", "Ａ", "▁", "🫠", "\u3000"]
+FRAGMENTS = ["the", "  ", *"ae \n\0\x07\u0301\u0323\u3000ﬁ㍿ｶﾞ¨Ａ▁🫠"]
 
 
 def field(number: int, content: bytes) -> bytes:
@@ -86,4 +86,5 @@ def test_the_documents_table_is_encoded_once_and_decoded_once(spark, pieces, tin
     library, result = pieces.processor(), queries.piece_round_trip(spark, tiny_data)
 
     assert physical_plan(result).count("encode_pieces") == 1
-    assert rows_of(result) == sorted((row["doc_id"], *digests(row["text"])) for row in read_rows(tiny_data, "documents"))
+    expected = [(row["doc_id"], *digests(row["text"])) for row in read_rows(tiny_data, "documents")]
+    assert rows_of(result) == sorted(expected)

@@ -45,7 +45,8 @@ def test_rows_go_to_the_owner_of_their_slot_without_a_shuffle_or_python(spark):
 def test_shards_hold_every_document_once(spark, tiny_data, tmp_path):
     stored = queries.document_shards(spark, tiny_data, n_shards=3, output=str(tmp_path))
 
-    assert rows_of(stored, "doc_id", "text") == sorted((row["doc_id"], row["text"]) for row in read_rows(tiny_data, "documents"))
+    given = [(row["doc_id"], row["text"]) for row in read_rows(tiny_data, "documents")]
+    assert rows_of(stored, "doc_id", "text") == sorted(given)
     assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
 
 

@@ -79,8 +79,8 @@ def test_nothing_to_judge_or_to_judge_by(spark):
 def test_the_pages_table_is_judged_without_reading_its_html(spark, small_data):
     def rule_of(url: str) -> str | None:
         host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
-        parts = {rule: rule.split("/", 1) for rule in queries.SITE_RULES}
-        fit = [rule for rule, (end, top) in parts.items() if f".{host}".endswith(f".{end}") and path.startswith(f"/{top}")]
+        parts = {rule: re.split("(?=/)", f".{rule}", maxsplit=1) for rule in queries.SITE_RULES}
+        fit = [rule for rule, (end, top) in parts.items() if f".{host}".endswith(end) and path.startswith(top)]
         return max(fit, key=len, default=None)
 
     verdicts = queries.url_verdicts(spark, small_data)

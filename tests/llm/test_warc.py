@@ -47,7 +47,8 @@ def test_a_round_trip_through_many_frames_and_bundles(spark, pages, tmp_path, mi
 
     records = read_records(index, str(folder))
     assert rows_of(records, *SUMMARY, "payload") == expected_records(pages, min_bytes)
-    assert set(rows_of(records.dropna(subset="refers_to"), "refers_to", "response_id")) <= set(rows_of(index, "page_id", "record_id"))
+    revisited = rows_of(records.dropna(subset="refers_to"), "refers_to", "response_id")
+    assert set(revisited) <= set(rows_of(index, "page_id", "record_id"))
     assert len(list(folder.glob("bundles/*"))) > 3 and index.where("frame > 0 AND offset > 0").count() > 0
 
 
@@ -111,4 +112,6 @@ def test_bundles_of_failed_attempts_are_never_read(spark, pages, tmp_path, monke
 def test_the_pages_table(spark, tiny_data):
     pages = [tuple(row.values()) for row in read_rows(tiny_data, "pages")]
 
-    assert rows_of(queries.archive_round_trip(spark, tiny_data), *SUMMARY) == [row[:5] for row in expected_records(pages)]
+    records = queries.archive_round_trip(spark, tiny_data)
+
+    assert rows_of(records, *SUMMARY) == [row[:5] for row in expected_records(pages)]
