@@ -26,9 +26,12 @@ _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED, _BYTE = 1, 3, 4, 6
 _SPACE_FOLLOWS = 24
 _CHARACTER_MAP, _ADD_SPACE, _SQUEEZE_SPACES = 2, 3, 4
 # Appended to a model, this overrides its normaliser: no character map, no added space, no squeezing.
-_NO_NORMALISER = bytes([_NORMALISER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADD_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_SWITCHED_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_NO_NORMALISER = bytes([_NORMALISER << 3 | 2, len(_SWITCHED_OFF)]) + _SWITCHED_OFF
 
-_ENCODED = ("ids", "starts", "ends")
+
+def _encoded_fields(round_trip: bool = False) -> dict[str, str]:
+    return dict.fromkeys(["ids", "starts", "ends"], "array<int>") | ({"decoded": "string"} if round_trip else {})
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -99,7 +102,8 @@ class PieceModel:
     def encode_texts(self, segmenter: SentencePieceProcessor, texts: pa.Array) -> pa.StructArray:
         """The ``ids``, ``starts`` and ``ends`` of each text, given a processor that does not normalise."""
         normal_forms, sources = zip(*(self.normaliser(text or "") for text in texts.to_pylist()))
-        all_ids, all_cuts, unknown = segmenter.encode_as_numpy(list(normal_forms), num_threads=1), [], segmenter.unk_id()
+        all_ids = segmenter.encode_as_numpy(list(normal_forms), num_threads=1)
+        all_cuts, unknown = [], segmenter.unk_id()
         for ids, normal, source in zip(all_ids, normal_forms, sources):
             if unknown in ids:
                 widths = [len(piece) for piece in segmenter.encode_as_pieces(normal)]
@@ -108,22 +112,36 @@ class PieceModel:
                 widths[:-1] *= ~self.continues.take(ids[1:])
             all_cuts.append(source.take(bounds_of(widths)))
         columns = all_ids, [cuts[:-1] for cuts in all_cuts], [cuts[1:] for cuts in all_cuts]
-        return pa.StructArray.from_arrays([to_lists(rows, np.int32) for rows in columns], _ENCODED)
+        return pa.StructArray.from_arrays([to_lists(rows, np.int32) for rows in columns], _encoded_fields())
+
+    def decode_lists(self, processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+
+        def decoded(ids: np.ndarray) -> str:
+            known = (ids >= 0) & (ids < len(self.widths))
+            return processor.decode(np.where(known, ids, processor.unk_id()).astype(np.int32))
 
-    def encode(self, text: Column) -> Column:
+        texts = [decoded(ids.values.fill_null(-1).to_numpy()) if ids.values else "" for ids in lists]
+        return pa.array(texts, pa.string())
+
+    def encode(self, text: Column, round_trip: bool = False) -> Column:
         """A struct of the text's piece ``ids`` and of where each ``starts`` and ``ends`` in its UTF-8.
 
         Spans follow each other without gaps. The space that a model adds has none of its own, and a character
         spelled as byte pieces belongs to the last of them. No begin or end id is added. Null and empty texts
         have no pieces, and bytes that are not UTF-8 are first replaced by U+FFFD.
+
+        A ``round_trip`` also gives the ids' ``decoded`` text, without a second transfer to Python.
         """
 
         def encode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = self.processor(normalising=False)
+            segmenter, decoder = self.processor(normalising=False), self.processor()
             for texts in in_slices(columns):
-                yield self.encode_texts(segmenter, texts)
+                fields = self.encode_texts(segmenter, texts).flatten()
+                decoded = [self.decode_lists(decoder, fields[0])] if round_trip else []
+                yield pa.StructArray.from_arrays(fields + decoded, _encoded_fields(round_trip))
 
-        schema = ", ".join(f"{name} array<int>" for name in _ENCODED)
+        schema = ", ".join(f"{name} {kind}" for name, kind in _encoded_fields(round_trip).items())
         return F.arrow_udf(encode_pieces, schema)(F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
@@ -131,19 +149,15 @@ class PieceModel:
 
         def decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = self.processor()
-            for lists in columns:
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(self.widths)), flat, processor.unk_id()).astype(np.int32)
-                rows = np.split(known, bounds_of(lists.value_lengths().fill_null(0).to_numpy())[1:])[:-1]
-                yield pa.array([processor.decode(row) if len(row) else "" for row in rows], pa.string())
+            return (self.decode_lists(processor, lists) for lists in columns)
 
         return F.arrow_udf(decode_pieces, "string")(ids)
 
 
-def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Add, or replace, the arrays ``ids``, ``starts`` and ``ends`` of :meth:`PieceModel.encode` for every ``text``.
+def encode_documents(documents: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
+    """Add, or replace, the fields of :meth:`PieceModel.encode` for every ``text``.
 
     Rows are encoded whole and one by one, with no shuffle.
     """
-    encoded = documents.withColumn("ids", model.encode(F.col("text")))
-    return encoded.withColumns({name: F.col("ids")[name] for name in _ENCODED})
+    encoded = documents.withColumn("ids", model.encode(F.col("text"), round_trip))
+    return encoded.withColumns({name: F.col("ids")[name] for name in _encoded_fields(round_trip)})

@@ -46,23 +46,22 @@ def document_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 64, o
     return write_shards(placed, f"{output_folder(spark, 'document_shards', output)}/shards")
 
 
-def token_digests(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add what verifies an encoding: ``n_tokens``, and the SHA-256 of the ``ids`` and of their decoded text."""
-    return encoded.withColumns(
+def with_token_digests(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Encode documents, and add ``n_tokens`` and the SHA-256 of the ``ids`` and of their decoded text."""
+    return encode_documents(documents, model, round_trip=True).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(model.decode(F.col("ids")), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of both and the source bytes that the pieces cover."""
-    model = PieceModel.load(model_file)
     documents = on_every_core(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     covered = F.coalesce(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0), F.lit(0)).alias("covered_bytes")
-    digests = token_digests(encode_documents(documents, model), model)
+    digests = with_token_digests(documents, PieceModel.load(model_file))
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", covered)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.llm.jaccard_join import drop_near_duplicates
 from airside.llm.mixing import levelled_target, mixed_documents
-from airside.llm.pieces import PieceModel, encode_documents
-from airside.llm.queries import quality_model, read_corpus_table, token_digests
+from airside.llm.pieces import PieceModel
+from airside.llm.queries import quality_model, read_corpus_table, with_token_digests
 from airside.sources.tables import save_table
 from airside.sources.workspace import output_folder
 
@@ -34,9 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document with its piece ``ids`` and the digests that verify them. A null text has no pieces."""
-    model = PieceModel.load()
-    encoded = encode_documents(docs.select("doc_id", "source", "text"), model)
-    return token_digests(encoded.select("doc_id", "source", "ids"), model)
+    encoded = with_token_digests(docs, PieceModel.load())
+    return encoded.select("doc_id", "source", "ids", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [("quality", filter_by_quality), ("near_duplicates", deduplicate), ("mixing", mix), ("tokens", tokenise)]
