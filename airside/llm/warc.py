@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from airside.llm.hot_keys import spread_join
 from airside.llm.seekable_zstd import SeekableReader, SeekableWriter
 from airside.llm.warc_records import format_record, parse_record
+from airside.session import shuffle_partitions
 from airside.sources.tables import save_table
 from airside.sources.workspace import materialize
 
@@ -115,7 +116,9 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
         return _batches(fetch(_rows(batches)), _RECORDS)
 
     place = ["bundle", "frame", "offset"]
-    together = entries.select(place).repartition("bundle", F.floor(F.col("frame") / _FRAMES_TOGETHER))
+    # Entries are tiny beside their records, so Spark must not size these tasks by them.
+    n_tasks = shuffle_partitions(entries.sparkSession)
+    together = entries.select(place).repartition(n_tasks, "bundle", F.floor(F.col("frame") / _FRAMES_TOGETHER))
     return together.sortWithinPartitions(place).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
