@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,18 +90,15 @@ def _with_stream_offsets(rows: DataFrame, totals: Sequence[int]) -> DataFrame:
     ranges are summed across tasks, so a dominant source is spread like any other.
     """
     overall = 4 * shuffle_partitions(rows.sparkSession)
-    n_ranges = constant([math.ceil(overall * total / (sum(totals) or 1)) for total in totals], "array<int>")
+    n_ranges = [math.ceil(overall * total / (sum(totals) or 1)) for total in totals]
     fraction = F.shiftright("draw", 11) / float(1 << 53) + 0.5
-    ranged = rows.withColumn("range", F.floor(fraction * n_ranges[F.col("stream")]))
-    sizes = ranged.groupBy("stream", "range").agg(F.sum("units").alias("units"))
-
-    def before(window: Window) -> Column:
-        return F.sum("units").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
-
-    # The broadcast holds four rows per shuffle partition and one per stream at most.
-    starts = sizes.select("stream", "range", before(Window.partitionBy("stream").orderBy("range")).alias("start"))
-    inside = before(Window.partitionBy("stream", "range").orderBy("draw", "units"))
-    return ranged.join(F.broadcast(starts), ["stream", "range"]).withColumn("offset", F.col("start") + inside)
+    ranged = rows.withColumn("range", (fraction * constant(n_ranges, "array<int>")[F.col("stream")]).cast("int"))
+    # There are at most four ranges per shuffle partition, and one more per stream.
+    sizes = {row[:2]: row[2] for row in ranged.groupBy("stream", "range").sum("units").collect()}
+    starts = [[0, *accumulate(sizes.get((stream, at), 0) for at in range(n))] for stream, n in enumerate(n_ranges)]
+    start = constant(starts, "array<array<long>>")[F.col("stream")][F.col("range")]
+    so_far = Window.partitionBy("stream", "range").orderBy("draw", "units").rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn("offset", start + F.sum("units").over(so_far) - F.col("units"))
 
 
 def _schedule(documents: DataFrame, target: Target, size: Column | str, block_size: int, seed: int) -> DataFrame:
