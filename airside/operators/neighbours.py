@@ -50,7 +50,7 @@ class CellSizes:
 
 
 DEFAULT_SIZES = CellSizes()
-EXACT_SIZES = CellSizes(target=16_384, largest=131_072, visitors=4096)
+EXACT_SIZES = CellSizes(target=16_384, largest=131_072, visitors=65_536)
 
 
 def _at_root(points: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def _shortlist(queries: np.ndarray, members: np.ndarray, k: int, reach: np.ndarr
     partial = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32) @ members
     limit = reach**2
     groups = min(max(_BOUND_GROUPS, 8 * k), members.shape[1])
-    if groups >= k:
+    if groups >= k and np.isinf(limit).any():
         # The k-th smallest of many group minima is a tight bound, and far cheaper than a partial sort.
         minima = partial[:, : members.shape[1] // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
         limit = np.fmin(limit, np.maximum(np.partition(minima, k - 1, axis=1)[:, k - 1] + norms, 0.0))
@@ -142,9 +142,10 @@ def nearest_members_in_reach(
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     leaves = _leaves(members)
     lows, highs = (np.array([corner(members[rows], axis=0) for rows in leaves]) for corner in (np.min, np.max))
-    blocks = np.array_split(queries, len(queries) // 256 + 1)
-    gaps = np.vstack([squared_distances_to_boxes(block, lows, highs) for block in blocks])
-    within_reach = gaps <= reach[:, None] ** 2
+    blocks = np.array_split(np.arange(len(queries)), len(queries) // 256 + 1)
+    within_reach = np.vstack(
+        [squared_distances_to_boxes(queries[block], lows, highs) <= reach[block, None] ** 2 for block in blocks]
+    )
     for rows, near in zip(leaves, map(np.flatnonzero, within_reach.T)):
         if len(near):
             query, member, distance = nearest_members(queries[near], members[rows], member_ids[rows], k, reach[near])
