@@ -16,8 +16,17 @@ from airside.llm.scratch import Scratch
 LINKS = "node long, other long, n_links long"
 
 
-def _downward(one: Column | str, other: Column | str) -> list[Column]:
-    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("other")]
+def _downward(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    """Distinct edges, each from the larger ``node`` to the smaller ``other``."""
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("other"))
+    return edges.where("node != other").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge to a smaller one has no further edge."""
+    ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("n_edges"), F.count_if(F.col("end") == 0).alias("n_downward"))
+    return not degrees.where("n_edges > 1 AND n_downward > 0").count()
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -26,19 +35,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     A node's parent is its smallest neighbour. Each pass points nodes at their grandparents and moves all their
     other links up to the parents, so paths shrink by a constant factor until only stars are left.
     """
-    edges = scratch.store(links.select(*_downward("node", "other")).where("node != other").distinct())
-    while True:
+    edges = scratch.store(_downward(links, "node", "other"))
+    while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
         lifted = spread_join(edges, parents.toDF("other", "above"), "other", "node", "left").join(parents, "node")
-        to_parent = F.col("other") == F.col("parent")
-        moved = lifted.select(
-            *_downward(F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "other")),
-            (~to_parent | F.col("above").isNotNull()).alias("moved"),
-        )
-        edges = scratch.store(moved.where("node != other").groupBy("node", "other").agg(F.max("moved").alias("moved")))
-        if not edges.where("moved").count():
-            stars = edges.select("node", F.col("other").alias("root"))
-            return stars.union(stars.select(F.col("root").alias("node"), "root").distinct())
+        lower_end = F.when(F.col("other") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        edges = scratch.store(_downward(lifted, lower_end, F.coalesce("above", "other")))
+    stars = edges.toDF("node", "root")
+    return stars.union(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
 def _local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
