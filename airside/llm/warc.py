@@ -141,8 +141,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     capture = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "record_id").alias("capture")
     captures = materialize(records.where(F.col("payload_bytes") >= min_revisit_bytes).select("digest", capture))
-    repeated = captures.groupBy("digest").agg(F.min("capture").alias("response"), F.count("*").alias("n")).where("n > 1")
-    revisits = spread_join(captures, repeated, "digest", "capture").where("capture != response")
+    repeated = captures.groupBy("digest").agg(F.min("capture").alias("response"), F.count("*").alias("n"))
+    revisits = spread_join(captures, repeated.where("n > 1"), "digest", "capture").where("capture != response")
     revisits = revisits.select("capture.record_id", "response.page_id", "response.record_id")
     revisits = materialize(revisits.toDF("record_id", "refers_to", "response_id").distinct())
     return records.join(revisits, "record_id", "left")
