@@ -7,11 +7,16 @@ The output is factored as in class-based language models: the network predicts t
 the subword's share of its class comes from the corpus counts. That is a proper distribution over the whole
 vocabulary at a small fraction of the cost of a full softmax, which is what lets every token of a corpus be both
 learned from and scored on CPUs.
+
+A batch's activations have one row per feature and one column per target. The rows are long, so that NumPy's loops
+run vectorised, and the small products inside each window get operands that BLAS need not repack.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 
@@ -24,7 +29,9 @@ GROUPS = 64
 _CLUSTERING_PASSES = 10
 _UNSEEN_COUNT = 0.1
 # Scores and logits are held within this distance of 0, which keeps single-precision softmax finite.
-_LIMIT = 30.0
+_LIMIT = 40.0
+_EMPTY_CLASS_SHARE = 1e-13
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -48,15 +55,14 @@ class Shape:
         """All parameters but the embeddings.
 
         With one head, the query and key projections multiply into the single matrix ``match``, and the value
-        projection into ``from_context``. ``position`` is a learned bias for each pair of places in a window.
+        projection into the lower half of ``mix``, whose upper half takes the latest token. ``position`` is a learned
+        bias for each pair of places in a window. The last column of ``output`` is each class's prior.
         """
         return {
             "match": (self.width, self.width),
-            "position": (self.stride, self.window),
-            "from_token": (self.width, self.hidden),
-            "from_context": (self.width, self.hidden),
-            "output": (self.classes, self.hidden),
-            "prior": (self.classes, 1),
+            "position": (self.window, self.stride),
+            "mix": (2 * self.width, self.hidden),
+            "output": (self.classes, self.hidden + 1),
         }
 
 
@@ -117,8 +123,9 @@ class Windows:
         n_ids, context = np.diff(bounds), shape.window - shape.stride + 1
         n_windows = n_ids // shape.stride + 1
         starts = bounds_of(context + n_windows * shape.stride)
-        tape = np.full(starts[-1] + shape.window + 1, boundary, np.intp)
-        tape[ranges(starts[:-1] + context, n_ids)] = ids
+        tape = np.full(starts[-1] + shape.window + 1, boundary, ids.dtype)
+        stretches = np.column_stack([np.full_like(n_ids, context), n_ids, n_windows * shape.stride - n_ids])
+        tape[: starts[-1]][np.repeat(np.tile([False, True, False], len(n_ids)), stretches.ravel())] = ids
         first = ranges(starts[:-1], n_windows, shape.stride)
         targets_left = np.repeat(starts[:-1] + n_ids + 1, n_windows) - first
         first, targets_left = (np.pad(values, (0, -len(values) % BATCH)) for values in (first, targets_left))
@@ -131,13 +138,65 @@ class Windows:
         return zip(*(rows.reshape(-1, BATCH, rows.shape[1]) for rows in ordered))
 
 
-def _exponentiate(values: np.ndarray) -> None:
-    np.exp(values.clip(-_LIMIT, _LIMIT, out=values), out=values)
+@contextmanager
+def _in_place() -> Iterator[None]:
+    """Have NumPy work on feature rows where they lie. It copies rows that are shorter than its buffer."""
+    with np.errstate():
+        np.setbufsize(1024)
+        yield
+
+
+def _exponentiate(values: np.ndarray) -> np.ndarray:
+    if values.min() < -_LIMIT or values.max() > _LIMIT:
+        values.clip(-_LIMIT, _LIMIT, out=values)
+    return np.exp(values, out=values)
+
+
+class _Activations:
+    """The arrays of a batch of windows, which every batch of that size writes over."""
+
+    def __init__(self, shape: Shape, n_windows: int, dtype: np.dtype) -> None:
+        n_targets = n_windows * shape.stride
+
+        def zeros(*size: int) -> np.ndarray:
+            raw = np.zeros(math.prod(size) * dtype.itemsize + _CACHE_LINE, np.uint8)
+            return np.ndarray(size, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
 
+        def features(n_rows: int) -> np.ndarray:
+            # Without a gap, rows whose length is a round number would compete for the same places in the cache.
+            return zeros(n_rows, n_targets + _CACHE_LINE // dtype.itemsize)[:, :n_targets]
 
-def _row_totals(values: np.ndarray, times: int) -> np.ndarray:
-    """Each row's sum, several times over. For rows this short, a product is faster than a broadcast sum."""
-    return values @ np.ones((values.shape[1], times), values.dtype)
+        def by_window(rows: np.ndarray) -> np.ndarray:
+            return rows.reshape(len(rows), n_windows, shape.stride).transpose(1, 0, 2)
+
+        self.seen, self.d_seen = (zeros(n_windows, shape.window, shape.width) for _ in range(2))
+        self.latest_by_target, self.by_target = (zeros(n_targets, shape.width) for _ in range(2))
+        self.queries, self.attention, self.scores = map(features, (shape.width, shape.window, shape.window))
+        self.state = features(2 * shape.width)
+        self.latest, self.context = np.split(self.state, 2)
+        self.hidden_and_one = features(shape.hidden + 1)
+        self.hidden, self.hidden_and_one[-1] = self.hidden_and_one[:-1], 1
+        self.odds, self.totals = zeros(shape.classes, n_targets), zeros(n_targets)
+        # The same memory as one small matrix per window.
+        self.window_queries, self.window_context = by_window(self.queries), by_window(self.context)
+        self.window_attention, self.window_scores = by_window(self.attention), by_window(self.scores)
+
+        self.columns, self.floor = np.arange(n_targets), zeros(n_targets)
+        self.identity = np.eye(shape.width, dtype=dtype)
+        self._ones = np.ones(max(n_windows, shape.window, shape.width, shape.classes), dtype)
+        self._visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, dtype=dtype).T.copy()
+        self._places = np.tile(np.arange(shape.stride), math.gcd(n_windows, 16))[None]
+
+    def sum_of(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of a matrix's rows, for which a product is the fastest way."""
+        return self._ones[: rows.shape[-2]] @ rows
+
+    def attend(self, position: np.ndarray) -> None:
+        """Turn scores into unnormalised attention. Position bias and causal mask are applied as one factor."""
+        factor = (np.exp(position.clip(-_LIMIT / 2, _LIMIT / 2)) * self._visible).take(self._places, axis=1)
+        in_runs = len(factor), -1, self._places.size
+        np.multiply(_exponentiate(self.scores).reshape(in_runs), factor, out=self.attention.reshape(in_runs))
+        self.totals = self.sum_of(self.attention)
 
 
 class Network:
@@ -149,7 +208,7 @@ class Network:
         *parts, embeddings = np.split(parameters, bounds_of([math.prod(size) for size in layout.values()])[1:])
         self.dense = {name: part.reshape(size) for (name, size), part in zip(layout.items(), parts)}
         self.embeddings = embeddings.reshape(-1, shape.width)
-        self._visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, dtype=parameters.dtype)
+        self._activations = cache(partial(_Activations, shape, dtype=parameters.dtype))
 
     @classmethod
     def untrained(cls, shape: Shape, lexicon: Lexicon, seed: int) -> "Network":
@@ -157,79 +216,84 @@ class Network:
         size = sum(map(math.prod, shape.dense_layout().values())) + len(lexicon.counts) * shape.width
         noise = np.random.default_rng(seed).normal(0, shape.width**-0.5, size)
         network = cls(shape, lexicon, noise.astype(np.float32))
-        back = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        back = np.arange(shape.window - shape.stride, shape.window) - np.arange(shape.window)[:, None]
         network.dense["position"][:] = -np.log1p(np.abs(back - 1))
         network.dense["output"][:] = 0
         class_counts = np.bincount(lexicon.classes, lexicon.counts, shape.classes)
-        network.dense["prior"][:, 0] = np.log(np.maximum(class_counts / class_counts.sum(), math.exp(-_LIMIT)))
+        network.dense["output"][:, -1] = np.log(np.maximum(class_counts / class_counts.sum(), _EMPTY_CLASS_SHARE))
         return network
 
-    def _forward(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Unnormalised class probabilities, one column per target, then what the gradients need."""
-        shape, dense = self.shape, self.dense
-        seen = self.embeddings.take(tokens[:, :-1], axis=0)
-        latest = seen[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (latest @ dense["match"]).reshape(len(tokens), shape.stride, -1)
-        attention = queries @ seen.mT
-        attention += dense["position"]
-        _exponentiate(attention)
-        attention *= self._visible
-        totals = _row_totals(attention.reshape(-1, shape.window), shape.width)
-        context = (attention @ seen).reshape(-1, shape.width)
-        context /= totals
-        hidden = latest @ dense["from_token"]
-        hidden += context @ dense["from_context"]
-        np.maximum(hidden, 0, out=hidden)
-        odds = dense["output"] @ hidden.T
-        odds += dense["prior"]
-        _exponentiate(odds)
-        return odds, seen, latest, queries, attention, totals, context, hidden
-
-    def _class_cells(self, targets: np.ndarray) -> np.ndarray:
+    def _forward(self, tokens: np.ndarray) -> _Activations:
+        """A batch's activations, up to the unnormalised class probabilities in ``odds``."""
+        dense, batch, stride = self.dense, self._activations(len(tokens)), self.shape.stride
+        self.embeddings.take(tokens[:, :-1], axis=0, out=batch.seen, mode="clip")
+        batch.latest_by_target.reshape(len(tokens), stride, -1)[:] = batch.seen[:, -stride:]
+        batch.latest[:] = batch.latest_by_target.T
+
+        np.matmul(dense["match"].T, batch.latest, out=batch.queries)
+        np.matmul(batch.seen, batch.window_queries, out=batch.window_scores)
+        batch.attend(dense["position"])
+        np.matmul(batch.seen.mT, batch.window_attention, out=batch.window_context)
+        batch.context /= batch.totals
+
+        np.matmul(dense["mix"].T, batch.state, out=batch.hidden)
+        np.maximum(batch.hidden, batch.floor, out=batch.hidden)
+        _exponentiate(np.matmul(dense["output"], batch.hidden_and_one, out=batch.odds))
+        return batch
+
+    def _class_cells(self, targets: np.ndarray, batch: _Activations) -> np.ndarray:
         """Where the odds of each target's own class lie in the flattened odds."""
-        return self.lexicon.classes.take(targets) * len(targets) + np.arange(len(targets))
+        return self.lexicon.classes.take(targets).ravel() * targets.size + batch.columns
 
     def target_log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The natural log probability of each target of some windows."""
-        odds, targets = self._forward(tokens)[0], tokens[:, -self.shape.stride :].ravel()
-        of_class = odds.take(self._class_cells(targets)) / odds.sum(axis=0)
-        return (np.log(of_class) + self.lexicon.log_shares.take(targets)).reshape(len(tokens), -1)
+        batch, targets = self._forward(tokens), tokens[:, -self.shape.stride :].astype(np.intp)
+        of_class = batch.odds.take(self._class_cells(targets, batch)) / batch.sum_of(batch.odds)
+        return np.log(of_class).reshape(targets.shape) + self.lexicon.log_shares.take(targets)
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows = Windows.of(ids, bounds, self.shape, self.lexicon.boundary)
-        by_target = np.concatenate([self.target_log_probabilities(tokens) * real for tokens, real in windows.batches()])
+        with _in_place():
+            by_target = [self.target_log_probabilities(tokens) * real for tokens, real in windows.batches()]
         ends = windows.bounds * self.shape.stride
-        return row_sums(by_target.ravel()[: ends[-1]], ends) / math.log(10)
+        return row_sums(np.concatenate(by_target, axis=None)[: ends[-1]], ends) / math.log(10)
 
     def gradients(self, tokens: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed negative log probability: for the dense parameters, and for each embedding looked up."""
-        shape, dense = self.shape, self.dense
-        d_logits, seen, latest, queries, attention, totals, context, hidden = self._forward(tokens)
-        real = real.ravel().astype(d_logits.dtype)
-        d_logits *= real / d_logits.sum(axis=0)
-        np.subtract.at(d_logits.ravel(), self._class_cells(tokens[:, -shape.stride :].ravel()), real)
-        d_hidden = d_logits.T @ dense["output"]
-        d_hidden *= hidden > 0
-        d_mixed = d_hidden @ dense["from_context"].T
-        d_mixed /= totals
-        d_scores = d_mixed.reshape(queries.shape) @ seen.mT
-        d_scores -= _row_totals(d_mixed * context, shape.window).reshape(attention.shape)
-        d_scores *= attention
-        d_queries = (d_scores @ seen).reshape(latest.shape)
-        d_seen = attention.mT @ d_mixed.reshape(queries.shape)
-        d_seen += d_scores.mT @ queries
-        d_latest = d_hidden @ dense["from_token"].T + d_queries @ dense["match"].T
-        d_seen[:, -shape.stride :] += d_latest.reshape(queries.shape)
-        d_dense = {
-            "match": latest.T @ d_queries,
-            "position": d_scores.sum(axis=0),
-            "from_token": latest.T @ d_hidden,
-            "from_context": context.T @ d_hidden,
-            "output": d_logits @ hidden,
-            "prior": d_logits.sum(axis=1),
-        }
-        return np.concatenate([d_dense[name].ravel() for name in dense]), d_seen
+        """Of the summed negative log probability: for the dense parameters, and for each embedding looked up.
+
+        Gradients take the place of activations that are no longer needed, and the next batch writes over the second.
+        """
+        dense, batch, width, stride = self.dense, self._forward(tokens), self.shape.width, self.shape.stride
+        d_logits, real = batch.odds, real.ravel().astype(batch.odds.dtype)
+        d_logits *= real / batch.sum_of(d_logits)
+        np.subtract.at(d_logits.ravel(), self._class_cells(tokens[:, -stride:], batch), real)
+        d_dense, active = {"output": d_logits @ batch.hidden_and_one.T}, batch.hidden > 0
+        d_hidden = np.matmul(dense["output"][:, :-1].T, d_logits, out=batch.hidden)
+        d_hidden *= active
+        d_dense["mix"] = batch.state @ d_hidden.T
+
+        d_mixed = np.matmul(dense["mix"][width:], d_hidden, out=batch.queries)
+        d_mixed /= batch.totals
+        np.matmul(batch.seen, batch.window_queries, out=batch.window_scores)
+        d_scores = batch.scores
+        d_scores -= batch.sum_of(np.multiply(d_mixed, batch.context, out=batch.context))
+        d_scores *= batch.attention
+        d_dense["position"] = batch.sum_of(batch.window_scores.swapaxes(0, 1))
+        np.matmul(batch.seen.mT, batch.window_scores, out=batch.window_context)
+        d_queries = batch.context
+        d_dense["match"] = batch.latest @ d_queries.T
+
+        # An embedding is used as a value, as a key and, where it is the latest token, as itself.
+        by_window, d_seen = batch.by_target.reshape(len(tokens), stride, width), batch.d_seen
+        np.matmul(d_mixed.T, batch.identity, out=batch.by_target)
+        np.matmul(batch.window_attention, by_window, out=d_seen)
+        np.matmul(batch.latest_by_target, dense["match"], out=batch.by_target)
+        d_seen += np.matmul(batch.window_scores, by_window, out=batch.seen)
+        np.matmul(d_hidden.T, dense["mix"][:width].T.copy(), out=batch.by_target)
+        batch.by_target += np.matmul(d_queries.T, dense["match"].T.copy(), out=batch.latest_by_target)
+        d_seen.reshape(len(tokens), -1)[:, -stride * width :] += by_window.reshape(len(tokens), -1)
+        return np.concatenate([d_dense[name] for name in dense], axis=None), d_seen
 
     def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], pace: float, seed: int) -> int:
         """Learn in place from every token of some runs of ids and bounds, once; returns the tokens seen.
@@ -249,13 +313,14 @@ class Network:
         for ids, bounds in texts:
             windows = Windows.of(ids, bounds, self.shape, self.lexicon.boundary)
             n_tokens += len(ids) + len(bounds) - 1
-            for tokens, real in windows.batches(random.permutation(len(windows.tokens))):
-                d_dense, d_seen = self.gradients(tokens, real)
-                steps += 1
-                mean += 0.1 * (d_dense - mean)
-                square += 0.01 * (d_dense**2 - square)
-                dense -= 0.01 * pace * mean / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
-                inputs = tokens[:, :-1].copy()
-                d_seen *= step_sizes.take(inputs, axis=0)
-                np.add.at(pairs.ravel(), cells.take(inputs, axis=0).ravel(), d_seen.view(np.complex64).ravel())
+            with _in_place():
+                for tokens, real in windows.batches(random.permutation(len(windows.tokens))):
+                    d_dense, d_seen = self.gradients(tokens, real)
+                    steps += 1
+                    mean += 0.1 * (d_dense - mean)
+                    square += 0.01 * (d_dense**2 - square)
+                    dense -= 0.01 * pace * mean / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+                    inputs = tokens[:, :-1].astype(np.intp)
+                    d_seen *= step_sizes.take(inputs, axis=0)
+                    np.add.at(pairs.ravel(), cells.take(inputs, axis=0).ravel(), d_seen.view(np.complex64).ravel())
         return n_tokens

@@ -8,13 +8,14 @@ bucket adds them up and replies with the totals. However frequent an item is, it
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.ragged import from_bytes, row_sums, run_starts, to_bytes
+from airside.llm.ragged import Distinct, from_bytes, row_sums, run_starts, to_bytes
 from airside.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
@@ -28,6 +29,10 @@ class Items:
     bounds: np.ndarray
     counted: np.ndarray | bool = True
 
+    @cached_property
+    def distinct(self) -> Distinct:
+        return Distinct.of(self.hashes)
+
 
 @dataclass(frozen=True)
 class _Counters:
@@ -40,12 +45,12 @@ class _Counters:
     def key_bytes(self) -> int:
         return math.ceil(self.key_bits / 8)
 
-    def of(self, items: Items) -> np.ndarray:
-        return items.hashes >> (64 - self.bucket_bits - self.key_bits)
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> (64 - self.bucket_bits - self.key_bits)
 
     def requests(self, block: int, items: Items) -> pa.Table:
         """A block's counts, as one row per bucket with the keys in ascending order."""
-        flagged = np.sort(self.of(items) << 1 | items.counted)
+        flagged = np.sort(self.of(items.hashes) << 1 | items.counted)
         runs = np.flatnonzero(run_starts(flagged >> 1))
         counters, counts = flagged[runs] >> 1, row_sums(flagged & 1, np.append(runs, len(flagged)), np.uint32)
         buckets = (counters >> self.key_bits).astype(np.int64)
@@ -73,7 +78,7 @@ class _Counters:
     def totals(self, items: Items, replies: pa.Table) -> np.ndarray:
         """The total of every item of a block, from the replies to its requests."""
         totals, _ = from_bytes(replies.sort_by("bucket")["totals"], np.int64)
-        return totals[np.unique(self.of(items), return_inverse=True)[1]]
+        return totals.take(run_starts(self.of(items.distinct.hashes)).cumsum() - 1).take(items.distinct.entry)
 
 
 def map_with_counts(

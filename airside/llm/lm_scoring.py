@@ -19,44 +19,24 @@ from airside.llm.attention import GROUPS, Lexicon, Network, Shape, count_success
 from airside.llm.averaging import PARTS, as_parts, weighted_mean, weighted_sum
 from airside.llm.corpus_counts import Items, map_with_counts
 from airside.llm.pieces import PieceModel
-from airside.llm.ragged import bounds_of, from_bytes, in_slices, ranges, row_sums, to_bytes
+from airside.llm.ragged import bounds_of, from_bytes, in_slices, row_sums, to_bytes
 from airside.llm.scratch import Scratch
+from airside.llm.subwords import WordEncoder, id_type
 from airside.llm.words import Words
 from airside.sources.workspace import materialize
 
 # A copy of the network learns little from less text than this, so small partitions are trained on together.
 _MIN_TASK_TOKENS = 1 << 21
-_WORDS_PER_CALL = 256
+# A task that counts successions returns a whole table of them, so it is given this many tokens for each cell.
+_TOKENS_PER_CELL = 16
 _PREPARED = (
     "doc_id long, held_out boolean, sweep int, n_tokens long, n_known long, log_counts double, vocabulary double, "
     "n_subwords long, subwords binary"
 )
 
 
-def _id_type(pieces: PieceModel) -> np.dtype:
-    return np.min_scalar_type(len(pieces.widths))
-
-
 def _unpacked(pieces: PieceModel, columns: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (from_bytes(packed, _id_type(pieces)) for packed in in_slices(columns))
-
-
-def subword_ids(pieces: PieceModel, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and bounds of texts, read as their words with a space before each. A distinct word is encoded once."""
-    entry = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    example = np.zeros(entry.max(initial=-1) + 1, np.int64)
-    example[entry] = np.arange(len(entry))
-    lengths = words.ends[example] - words.starts[example] + 1
-    places = bounds_of(lengths)
-    spelled = words.data[ranges(words.starts[example] - 1, lengths)]
-    spelled[places[:-1]] = ord(" ")
-    runs = [run.tobytes() for run in np.split(spelled, places[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])]
-    ids = np.concatenate(pieces.processor(normalising=False).encode_as_numpy(runs, num_threads=1))
-
-    first_character = bounds_of((pieces.widths * ~pieces.continues).take(ids))[:-1] - pieces.continues.take(ids)
-    cuts = np.searchsorted(first_character, bounds_of(spelled & 0xC0 != 0x80)[places])
-    n_ids = np.diff(cuts).take(entry)
-    return ids.astype(_id_type(pieces)).take(ranges(cuts.take(entry), n_ids)), bounds_of(n_ids)[words.bounds]
+    return (from_bytes(packed, id_type(pieces)) for packed in in_slices(columns))
 
 
 @dataclass(frozen=True)
@@ -100,8 +80,10 @@ def fit_language_model(training: DataFrame, pieces: PieceModel, shape: Shape, sw
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_parts(count_successions(_unpacked(pieces, (batch[0] for batch in batches)), n_ids, boundary))
 
-    n_tasks = math.ceil((training.agg(F.sum("n_subwords")).first()[0] or 1) / sweeps / _MIN_TASK_TOKENS)
-    counted = training.select("subwords").coalesce(n_tasks).mapInArrow(count, PARTS)
+    n_subwords = training.agg(F.sum("n_subwords")).first()[0] or 1
+    n_tasks = math.ceil(n_subwords / sweeps / _MIN_TASK_TOKENS)
+    n_counters = math.ceil(n_subwords / (n_ids * GROUPS * _TOKENS_PER_CELL))
+    counted = training.select("subwords").coalesce(n_counters).mapInArrow(count, PARTS)
     lexicon = Lexicon.of(weighted_sum(counted, n_ids * GROUPS)[0].reshape(n_ids, GROUPS), boundary, shape.classes)
     model = LanguageModel(pieces, shape, lexicon, Network.untrained(shape, lexicon, seed).parameters)
     for sweep in range(sweeps):
@@ -115,6 +97,8 @@ def _prepare(texts: DataFrame, pieces: PieceModel) -> DataFrame:
 
     ``vocabulary`` adds up to the number of distinct training words, as each of a word's ``c`` uses adds ``1 / c``.
     """
+    # A Python worker keeps a broadcast value from task to task, so an encoder left in it keeps the words it has met.
+    on_worker = texts.sparkSession.sparkContext.broadcast({})
 
     def words_of(block: pa.Table) -> Items:
         split = [Words.of(pc.ascii_lower(some)) for some in in_slices(block["text"].chunks)]
@@ -123,7 +107,8 @@ def _prepare(texts: DataFrame, pieces: PieceModel) -> DataFrame:
         return Items(hashes, bounds_of(n_words), np.repeat(~block["held_out"].to_numpy(), n_words))
 
     def summarise(block: pa.Table, words: Items, counts: np.ndarray) -> pa.Table:
-        ids, bounds = subword_ids(pieces, Words.of(pc.ascii_lower(block["text"])), words.hashes)
+        encoder = on_worker.value.setdefault("encoder", WordEncoder(pieces))
+        ids, bounds = encoder.encode(Words.of(pc.ascii_lower(block["text"])), words.distinct)
         return pa.table(
             {
                 **{name: block[name] for name in ("doc_id", "held_out", "sweep")},

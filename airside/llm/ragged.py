@@ -5,6 +5,7 @@ Row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,30 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+class Distinct(NamedTuple):
+    """The different ``hashes`` in ascending order, the ``first`` place of each, and every place's ``entry`` in them."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    entry: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "Distinct":
+        """What ``np.unique`` gives for unsigned 64-bit hashes, several times faster.
+
+        Each place rides in the low bits of its hash through a plain sort, which leaves almost nothing out of order.
+        """
+        bits = len(hashes).bit_length()
+        tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+        order = (tagged & (1 << bits) - 1).view(np.int64)
+        nearly_sorted = hashes.take(order)
+        mended = nearly_sorted.argsort(kind="stable")
+        order, ordered = order.take(mended), nearly_sorted.take(mended)
+        starts, entry = np.flatnonzero(run_starts(ordered)), np.empty_like(order)
+        entry[order] = row_numbers(np.append(starts, len(hashes)))
+        return cls(ordered.take(starts), order.take(starts), entry)
+
+
 def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
