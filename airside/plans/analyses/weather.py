@@ -1,6 +1,6 @@
 """How the weather at the origin bears on arrival delay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.aggregates import total
@@ -42,17 +42,31 @@ def _delay_counts(flights: DataFrame, *keys: str) -> tuple[DataFrame, Frequencie
     return counts, Frequencies.of(counts, "arr_delay", ["weather_code"], weight=F.sum("count"))
 
 
+def _quartiles(delays: Frequencies) -> dict[str, Column]:
+    """``q1`` and ``q3`` of a row's kind of weather. There are only four kinds, so they are constants, not a join."""
+    found = {row.weather_code: row.asDict() for row in delays.summary().select("weather_code", "q1", "q3").collect()}
+
+    def by_code(name: str) -> Column:
+        return F.array(*[F.lit(found.get(code, {}).get(name)).cast("double") for code in WEATHER_CODES])
+
+    return {name: F.get(by_code(name), "weather_code") for name in ("q1", "q3")}
+
+
+def _with_quartiles(delays: Frequencies) -> Frequencies:
+    return Frequencies(delays.rows.withColumns(_quartiles(delays)), delays.keys)
+
+
 def weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe arrival delay under each kind of weather, and test its middle half for normality."""
     counts, delays = _delay_counts(_with_origin_weather(spark, data_dir))
-    quartiles = delays.lookup("q1", "q3")
-    middle = Frequencies(quartiles.attach(delays.rows, "value"), delays.keys).where(in_middle_half(F.col("value")))
+    quartiles = _quartiles(delays)
+    middle = Frequencies(delays.rows.withColumns(quartiles), delays.keys).where(in_middle_half(F.col("value")))
     shapiro_w = shapiro_wilk(middle).select("weather_code", F.col("w_stat").alias("shapiro_w"))
 
     delay, count = F.col("arr_delay"), F.col("count")
     n_null = total(F.when(delay.isNull(), count))
     n_middle = total(F.when(in_middle_half(delay), count))
-    coded = quartiles.attach(counts.where(F.isnotnull("weather_code")), "arr_delay")
+    coded = counts.where(F.isnotnull("weather_code")).withColumns(quartiles)
     described = coded.groupBy("weather_code").agg(
         F.sum(count).alias("n_flights"),
         n_null.alias("n_null"),
@@ -69,7 +83,7 @@ def weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide by the Shapiro-Wilk test whether the middle half of each kind of weather's delays is normal."""
     delays = Frequencies.of(_with_origin_weather(spark, data_dir), "arr_delay", ["weather_code"])
-    tests = shapiro_wilk(delays.with_summary("q1", "q3").where(in_middle_half(F.col("value"))))
+    tests = shapiro_wilk(_with_quartiles(delays).where(in_middle_half(F.col("value"))))
     return tests.withColumn("is_normal", F.col("p_value") >= SIGNIFICANCE_LEVEL)
 
 
@@ -85,7 +99,7 @@ def weather_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(F.col("weather_code") == code, typical)).alias(f"delay_{kind}")
         for code, kind in enumerate(WEATHER_KINDS)
     ]
-    return delays.lookup("q1", "q3").attach(counts, "arr_delay").groupBy("month").agg(*columns)
+    return counts.withColumns(_quartiles(delays)).groupBy("month").agg(*columns)
 
 
 def delay_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +114,7 @@ def weather_delay_density(spark: SparkSession, data_dir: str, *, points: int = 2
     """Estimate the smooth density of arrival delay under each kind of weather, within its box-plot fences."""
     delays = Frequencies.of(_with_origin_weather(spark, data_dir), "arr_delay", ["weather_code"])
     within_fences = Fences.around(F.col("q1"), F.col("q3")).keeps(F.col("value"))
-    return density_curve(delays.with_summary("q1", "q3").where(within_fences), points)
+    return density_curve(_with_quartiles(delays).where(within_fences), points)
 
 
 def weather_anova(spark: SparkSession, data_dir: str) -> DataFrame:
