@@ -120,3 +120,10 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
