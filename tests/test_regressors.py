@@ -2,11 +2,13 @@
 
 from functools import partial
 from itertools import combinations_with_replacement
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from airside.ml import regressors
 from airside.ml.features import DELAY_FEATURES
 from airside.ml.regressors import BoostedTrees, RegressionSet
 from airside.plans.equivalent_sql import equivalent_sql
@@ -103,6 +105,16 @@ def test_a_boosting_stage_adds_the_stated_share_of_the_residuals(spark, rate, ex
     assert boosting.importances(spark, model, "ab") == pytest.approx({"a": 100 / removed, "b": 1 - 100 / removed})
 
 
+def test_tree_ensembles_share_one_stored_copy_of_their_training_rows(spark, monkeypatch):
+    corners = points(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], labels=[0, 2, 10, 12])
+    training = RegressionSet(corners, size=4, label_mean=6.0, label_deviation=26**0.5, varying=[0, 1])
+    monkeypatch.setattr(regressors, "lay_out", lay_out := Mock(wraps=regressors.lay_out))
+
+    regressors.fit_regressors({"forest": regressors.RegressionForest(2), "boosted": BoostedTrees(2)}, training, seed=1)
+
+    assert sum(call.args[0] is corners for call in lay_out.call_args_list) == 1
+
+
 def test_having_no_cause_is_the_most_important_feature(runs):
     ranking = runs["feature_importance"].result().toPandas().sort_values("importance_rank").set_index("feature")
 
