@@ -1,8 +1,11 @@
 """Logistic models read their rows once, however many passes and settings there are."""
 
 import numpy as np
+import pytest
 
-from airside.ml.classifiers import LabelledSet, Logistic
+from airside.ml.classifiers import LabelledSet, Logistic, fit_logistic
+from airside.ml.selection import LOGISTIC_GRID
+from airside.ml.shared_fits import validate
 from tests.support import points
 
 
@@ -32,3 +35,16 @@ def test_training_does_not_read_its_rows_again_for_every_pass(spark):
 
     assert 300 <= reads.value <= 600
     assert model.weights[0, 0] < 0 < model.weights[0, 1]
+
+
+@pytest.mark.parametrize("labels", [[1, 4], [0, 2, 5]])
+def test_a_grid_is_validated_in_one_read_and_scores_as_its_models_do(spark, labels):
+    grid, training = LOGISTIC_GRID[::6], LabelledSet.in_place(noisy_classes(spark, labels))
+    validation = noisy_classes(spark, [3, *labels[1:]])
+    counted, reads = counting_reads(validation)
+
+    scores = validate(grid, training, counted, seed=1)
+
+    hits = [model.predict(validation).where("prediction = label").count() for model in fit_logistic(grid, training)]
+    assert reads.value == 300
+    assert list(scores.values()) == [right / 300 for right in hits]
