@@ -81,6 +81,22 @@ def test_quadratic_delay_reaches_the_least_training_error(runs, features, labels
     assert np.isfinite(result.pred_arr_delay).all()
 
 
+@pytest.mark.parametrize("degree", [2, 3])
+def test_a_polynomial_is_solved_from_the_moments_of_all_rows(spark, degree):
+    random = np.random.default_rng(9)
+    vectors, minutes = random.normal(size=(3000, 4)), random.integers(-20, 60, 3000)
+    rows = points(spark, vectors, minutes.tolist())
+    training = RegressionSet(rows, len(minutes), minutes.mean(), minutes.std(), varying=[0, 1, 3])
+
+    model = regressors.LeastSquares(degree).fit(training, seed=1)
+
+    factors = combinations_with_replacement([np.ones(len(minutes)), *vectors.T[[0, 1, 3]]], degree)
+    terms = np.column_stack([np.prod(chosen, axis=0) for chosen in factors])
+    fitted = [value for _, value in rows_of(model.predict(rows), "id", "prediction")]
+    np.testing.assert_allclose(fitted, terms @ np.linalg.lstsq(terms, minutes)[0], atol=1e-7)
+    assert model.pipeline.stages[-1].summary.numInstances == 2 * terms.shape[1]
+
+
 @pytest.mark.parametrize("job", ["forest_delay", "boosted_delay"])
 def test_tree_ensembles_keep_up_with_least_squares_on_the_holdout(runs, features, labels, job):
     result = by_flight(runs[job].result().toArrow())
