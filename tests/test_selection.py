@@ -2,15 +2,16 @@
 
 from functools import partial
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from airside.functions.randomness import DEFAULT_SEED
 from airside.ml import selection
-from airside.ml.classifiers import Forest, LabelledSet, Logistic, NearestNeighbours, Tree
+from airside.ml.classifiers import Forest, LabelledSet, Logistic, NearestNeighbours, RadialSvm, Tree
 from airside.ml.features import CLASSIFIER_FEATURES, WEATHER_FEATURES, cancellation_examples
 from airside.ml.forest_cuts import leaf_chances
 from airside.ml.shared_fits import group_by_fit, validate
@@ -158,3 +159,35 @@ def test_the_undersampled_logistic_model_ranks_a_long_history(spark, medium_data
 
     tn, fp, fn, tp = (row[2] for row in rows_of(counts, "label", "prediction", "count"))
     assert (tp / (tp + fn) + tn / (tn + fp)) / 2 > 0.6
+
+
+@pytest.fixture
+def clusters(spark):
+    labels = np.arange(60) % 3
+    return points(spark, np.eye(3)[labels] + np.random.default_rng(2).normal(0, 0.05, (60, 3)), labels.tolist())
+
+
+def test_votes_are_validated_without_a_stored_copy_of_each_fold(clusters, monkeypatch):
+    monkeypatch.setattr(selection, "training_set", copy := Mock(wraps=selection.training_set))
+
+    validation = selection.cross_validate([NearestNeighbours(2)], clusters, seed=1, folds=2)
+
+    assert validation.accuracy(NearestNeighbours(2)) == 1 and not copy.called
+
+
+def test_a_large_svm_fits_one_class_at_a_time(clusters, monkeypatch):
+    events, fit = [], LinearSVC.fit
+
+    def watched(machine, examples):
+        events.append("start")
+        fitted = fit(machine, examples)
+        events.append("end")
+        return fitted
+
+    monkeypatch.setattr(LinearSVC, "fit", watched)
+    monkeypatch.setattr("airside.ml.classifiers._VALUES_OF_A_LARGE_MACHINE", 100)
+
+    model = RadialSvm(landmarks=20).fit(LabelledSet.of(clusters, 1), seed=1)
+
+    assert events == ["start", "end"] * 3
+    assert model.predict(clusters).where("prediction != label").isEmpty()
