@@ -1,9 +1,12 @@
 """Lagged rolling statistics: their frames, and that they never see the future."""
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from airside.operators import joins
 from airside.operators.joins import BROADCAST_LIMIT_SETTING
 from airside.operators.rolling import Lag
 from airside.plans.equivalent_sql import equivalent_sql
@@ -82,6 +85,28 @@ def test_features_are_the_same_when_no_lookup_may_be_broadcast(spark, setting, t
     assert_same_table(features.toArrow(), run_duckdb(tiny_data, equivalent_sql("cause_features")))
 
 
+def test_shuffled_flights_carry_only_the_taxi_times_of_their_own_hours(spark, setting, monkeypatch, data_folder):
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    monkeypatch.setattr(joins, "_salted_join", join := Mock(wraps=joins._salted_join))
+
+    features = rolling.rolling_features(spark, data_folder(flights=[flown(1, 1, 10)]), window=1, offset=0)
+
+    shuffled = [kind for call in join.call_args_list for _, kind in call.args[0].dtypes]
+    assert join.call_count == 4 and "array<double>" not in shuffled
+    assert rows_of(features, "airport_30d_avg_taxi_out", "airport_30d_avg_taxi_in") == [(10, 10)]
+
+
+def test_saved_polynomial_terms_take_a_fraction_of_their_size(spark, data_folder, tmp_path):
+    random = np.random.default_rng(1)
+    draws = zip(random.integers(0, 10, 8000).tolist(), random.integers(1, 80, 8000).tolist(), random.normal(size=8000))
+
+    terms = rolling.polynomial_features(spark, data_folder(flights=[flown(*draw) for draw in draws]))
+
+    terms.write.parquet(f"{tmp_path}/terms")
+    assert spark.read.parquet(f"{tmp_path}/terms").where("size(terms) = 120").count() == 8000
+    assert sum(file.stat().st_size for file in tmp_path.glob("terms/*.parquet")) < 8000 * 120 * 8 / 8
+
+
 @pytest.mark.parametrize(("window", "offset"), [(0, 7), (30, -1)])
 def test_a_lag_cannot_be_empty_or_look_ahead(window, offset):
     with pytest.raises(ValueError, match="at least"):
