@@ -97,6 +97,25 @@ def test_a_polynomial_is_solved_from_the_moments_of_all_rows(spark, degree):
     assert model.pipeline.stages[-1].summary.numInstances == 2 * terms.shape[1]
 
 
+def test_linear_models_share_one_pass_over_their_training_rows(spark):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    random, rows_read = np.random.default_rng(9), spark.sparkContext.accumulator(0)
+    vectors, minutes = random.normal(size=(500, 4)), random.integers(-20, 60, 500)
+    rows = points(spark, vectors, minutes.tolist())
+    training = RegressionSet(rows.mapInArrow(counted, rows.schema), 500, minutes.mean(), minutes.std(), [0, 2])
+    linear = {"linear": regressors.LeastSquares(), "ridge": regressors.Ridge(), "lasso": regressors.Lasso()}
+
+    models = regressors.fit_regressors(linear, training, seed=1)
+
+    fitted, used = [value for _, value in rows_of(models["linear"].predict(rows), "id", "prediction")], vectors[:, ::2]
+    assert rows_read.value == 500
+    np.testing.assert_allclose(fitted, brute_force.least_squares(used, minutes, at=used), atol=1e-7)
+
+
 @pytest.mark.parametrize("job", ["forest_delay", "boosted_delay"])
 def test_tree_ensembles_keep_up_with_least_squares_on_the_holdout(runs, features, labels, job):
     result = by_flight(runs[job].result().toArrow())
