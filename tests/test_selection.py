@@ -16,6 +16,7 @@ from airside.ml.features import CLASSIFIER_FEATURES, WEATHER_FEATURES, cancellat
 from airside.ml.forest_cuts import leaf_chances
 from airside.ml.shared_fits import group_by_fit, validate
 from airside.ml.training import SplitPoints
+from airside.operators.sampling import sample_rows
 from airside.plans.features import training_tables
 from airside.plans.models import cancellation, cause
 from airside.sources.tables import read_table, read_weather
@@ -88,6 +89,21 @@ def test_a_chosen_forest_is_also_validated_as_itself(rare):
     assert shared.accuracy(middle) == pytest.approx(shared.own_accuracy(middle), abs=0.02)
 
 
+def test_trees_and_forests_of_a_fold_share_one_sample(disc, monkeypatch):
+    training, validation = LabelledSet.of(disc.where("id < 1000")), disc.where("id >= 1000")
+    models = [Tree(2, 300), Forest(2, 2, 1, 300), Forest(2, 2, 5, 300)]
+    expected = LabelledSet.of(sample_rows(training.points, ["id"], 300, 1, "training sample"))
+    monkeypatch.setattr("airside.ml.classifiers.sample_rows", draw := Mock(wraps=sample_rows))
+
+    selection.CrossValidation.of(models, [(training, validation)], seed=1)
+
+    shared = training.at_most(300, seed=1)
+    assert draw.call_count == 1
+    assert (shared.points.collect(), shared.counts) == (expected.points.collect(), expected.counts)
+    assert training.at_most(200, seed=1).size == 200
+    assert rows_of(training.at_most(300, seed=2).points, "id") != rows_of(shared.points, "id")
+
+
 def test_the_search_picks_the_model_that_fits_the_signal(disc):
     grid = [Logistic(), NearestNeighbours(1), NearestNeighbours(9)]
 
